@@ -18,19 +18,19 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: str,
+def global_rank(df: DataFrame, order: Sequence[Column], out_col: str = "_rank",
                 partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = NTILE(buckets) over the whole DataFrame in ``order``.
+    """Add ``out_col`` = 1-based position of every row in ``order`` over the
+    whole DataFrame (ROW_NUMBER without a partition), plus ``_total`` = the
+    row count.
 
-    Equal to SQL ``ntile(buckets) OVER (ORDER BY ...)``: rows are numbered in
-    order and split into buckets whose sizes differ by at most one, the first
-    ``n mod buckets`` holding one extra row.  A plain window without a
-    partition runs on one task; here the rows are range-partitioned on the
-    ordering, numbered inside each partition, and shifted by the row counts
-    of the partitions before them (one small aggregate, broadcast back).
-    The range-partitioned copy is checkpointed so its boundaries cannot
-    change between the count and the numbering.  ``order`` must end with a
-    unique key.
+    A window without a partition runs on one task.  Here rows are
+    range-partitioned on the ordering, numbered inside each partition, and
+    shifted by the row counts of the partitions before them (one row per
+    partition, broadcast back).  The range-partitioned copy is checkpointed
+    to the shared checkpoint folder, so its boundaries cannot change between
+    the count and the numbering even if an executor is lost.  ``order`` must
+    end with a unique key for the numbering to be deterministic.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -47,12 +47,26 @@ def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: s
         "_part",
         "coalesce(sum(_cnt) OVER (ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _offset",
         "sum(_cnt) OVER () AS _total")
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    rank = F.col("_offset") + F.col("_local") + 1
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, F.col("_offset") + F.col("_local") + 1)
+            .drop("_part", "_local", "_offset"))
+
+
+def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = NTILE(buckets) over the whole DataFrame in ``order``.
+
+    Equal to SQL ``ntile(buckets) OVER (ORDER BY ...)``: rows are numbered in
+    order and split into buckets whose sizes differ by at most one, the first
+    ``n mod buckets`` holding one extra row.  Built on ``global_rank``, so no
+    step runs the whole input on one task.  ``order`` must end with a unique key.
+    """
+    numbered = global_rank(df, order, "_ntile_rank", partitions)
+    rank = F.col("_ntile_rank")
     total = F.col("_total")
     size = F.floor(total / buckets)
     rem = total % buckets
     big = rem * (size + 1)
     bucket = F.when(rank <= big, F.floor((rank - 1) / (size + 1)) + 1).otherwise(
         rem + F.floor((rank - big - 1) / F.greatest(size, F.lit(1))) + 1)
-    return numbered.withColumn(out_col, bucket.cast("int")).drop("_part", "_local", "_offset", "_total")
+    return numbered.withColumn(out_col, bucket.cast("int")).drop("_ntile_rank", "_total")

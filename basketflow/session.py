@@ -50,3 +50,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def output_dir(spark: SparkSession) -> str:
+    """Folder for job outputs: ``basketflow.output.dir`` when the session
+    names one, else an ``outputs`` folder beside the shared checkpoints."""
+    configured = spark.conf.get("basketflow.output.dir", None)
+    return configured or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
