@@ -320,3 +320,57 @@ ki AS (SELECT * FROM i WHERE order_id IN (SELECT order_id FROM ko) AND product_i
 SELECT 'customer_orders' AS table_name, line_no FROM ko
 UNION ALL SELECT 'order_items' AS table_name, line_no FROM ki
 """
+
+_EMAIL_OK_SQL = ("coalesce(regexp_full_match(lower(" + _STRIP_SQL.format(c="email")
+                 + "), '[\\p{L}\\p{N}_.\\-]+@[\\p{L}\\p{N}_.\\-]+\\.[\\p{L}\\p{N}_]+'), false)")
+
+
+def _nulls_sql(*cols: str) -> str:
+    return " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in cols)
+
+
+CLEAN_RAW_EXTRACTS_SQL = f"""
+WITH cu AS ({CLEAN_CUSTOMERS_SQL}), pr AS ({CLEAN_PRODUCTS_SQL}), o AS ({CLEAN_ORDERS_SQL}),
+i AS ({CLEAN_ORDER_ITEMS_SQL}),
+ko AS (SELECT * FROM o WHERE customer_id IN (SELECT customer_id FROM cu)),
+ki AS (SELECT * FROM i WHERE order_id IN (SELECT order_id FROM ko) AND product_id IN (SELECT product_id FROM pr)),
+cu_raw AS (SELECT * FROM customers
+           QUALIFY row_number() OVER (PARTITION BY email ORDER BY extract_date, line_no) = 1),
+pr_raw AS (SELECT * FROM products
+           QUALIFY row_number() OVER (PARTITION BY product_name, category_id ORDER BY extract_date, line_no) = 1),
+o_raw AS (SELECT r.* FROM customer_orders r
+          WHERE r.order_date IS NOT NULL AND coalesce(r.final_amount, 0) > 0
+            AND coalesce(r.payment_status, 'pending') IN ('pending', 'completed', 'failed')
+            AND coalesce(r.order_status, 'pending') IN ('pending', 'confirmed', 'processing', 'out_for_delivery',
+                                                         'delivered', 'cancelled')
+            AND r.customer_id IN (SELECT customer_id FROM cu))
+SELECT 'customers' AS table_name, (SELECT count(*) FROM customers) AS rows_in, (SELECT count(*) FROM cu) AS rows_out,
+       (SELECT count(*) FROM customers) - (SELECT count(*) FROM cu) AS rows_removed,
+       (SELECT coalesce(sum({_nulls_sql('phone', 'address', 'city', 'state', 'is_active')}), 0) FROM cu_raw
+        WHERE {_EMAIL_OK_SQL}) AS nulls_filled
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM pr),
+       (SELECT count(*) FROM products) - (SELECT count(*) FROM pr),
+       (SELECT coalesce(sum({_nulls_sql('description', 'is_active')}), 0) FROM pr_raw WHERE price > 0)
+UNION ALL
+SELECT 'customer_orders', (SELECT count(*) FROM customer_orders), (SELECT count(*) FROM ko),
+       (SELECT count(*) FROM customer_orders) - (SELECT count(*) FROM ko),
+       (SELECT coalesce(sum({_nulls_sql('total_amount', 'discount_amount', 'tax_amount', 'final_amount',
+                                        'payment_status', 'order_status', 'delivery_address', 'delivery_city')}), 0)
+        FROM o_raw)
+UNION ALL
+SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM ki),
+       (SELECT count(*) FROM order_items) - (SELECT count(*) FROM ki), 0
+UNION ALL
+SELECT 'deliveries', (SELECT count(*) FROM deliveries), (SELECT count(*) FROM ({CLEAN_DELIVERIES_SQL})),
+       (SELECT count(*) FROM deliveries) - (SELECT count(*) FROM ({CLEAN_DELIVERIES_SQL})),
+       (SELECT count(*) FROM deliveries WHERE delivery_status IS NULL)
+UNION ALL
+SELECT 'inventory', (SELECT count(*) FROM inventory), (SELECT count(*) FROM inventory), 0,
+       (SELECT coalesce(sum({_nulls_sql('quantity_available', 'quantity_reserved', 'reorder_level',
+                                        'warehouse_location')}), 0) FROM inventory)
+UNION ALL
+SELECT 'delivery_personnel', (SELECT count(*) FROM delivery_personnel),
+       (SELECT count(*) FROM ({CLEAN_DELIVERY_PERSONNEL_SQL})),
+       (SELECT count(*) FROM delivery_personnel) - (SELECT count(*) FROM ({CLEAN_DELIVERY_PERSONNEL_SQL})), 0
+"""

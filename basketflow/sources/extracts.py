@@ -98,3 +98,12 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register DataFrames as temporary views so users can query them in SQL."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_size: int = 1000, mode: str = "append") -> None:
+    """Write to a relational table over JDBC in batches of ``batch_size``.
+    Each Spark partition commits on its own; load into a staging table and
+    publish it with one statement where the whole load must be atomic."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.jdbc(url, table, mode=mode, properties=props)
