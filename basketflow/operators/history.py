@@ -53,3 +53,36 @@ def valid_on(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, on_d
             & (F.col("_exp").isNull() | (on_date < F.col("_exp"))))
     return (facts.join(d, cond, "left").withColumnRenamed(f"_{surrogate}", surrogate)
             .drop("_dk", "_eff", "_exp"))
+
+
+def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], effective: dt.date,
+               surrogate: str, make_key) -> DataFrame:
+    """Apply one new snapshot to an existing type-2 dimension.
+
+    A key whose tracked columns changed (NULL equal to NULL) has its open
+    version closed on ``effective`` and a new version opened that day; a new
+    key opens a version effective 1900-01-01 (as its first version always
+    is, so older facts still find it); unchanged keys and keys absent from the snapshot are
+    untouched.  ``make_key(key_col, effective_col)`` builds the surrogate key.
+    Only open versions meet the snapshot, in one join on the natural key.
+    """
+    eff = F.lit(effective)
+    open_rows = dim.where("is_current")
+    closed_rows = dim.where(~F.col("is_current"))
+    snap = snapshot.select(*[c for c in dim.columns if c in snapshot.columns])
+    cur = F.struct(*[F.col(f"d.{c}") for c in tracked])
+    new = F.struct(*[F.col(f"s.{c}") for c in tracked])
+    joined = open_rows.alias("d").join(snap.alias("s"), F.col(f"d.{key}") == F.col(f"s.{key}"), "full_outer")
+    changed = F.col(f"d.{key}").isNotNull() & F.col(f"s.{key}").isNotNull() & ~cur.eqNullSafe(new)
+    is_new = F.col(f"d.{key}").isNull()
+    keep = joined.where(~changed & ~is_new & F.col(f"d.{key}").isNotNull()).select("d.*")
+    closing = joined.where(changed).select("d.*").withColumn("expiry_date", eff).withColumn("is_current", F.lit(False))
+    opening_src = joined.where(changed | is_new).select("s.*", is_new.alias("_is_new"))
+    opening = opening_src.withColumns({
+        "effective_date": F.when(F.col("_is_new"), F.lit(FIRST_EFFECTIVE)).otherwise(eff),
+        "expiry_date": F.lit(None).cast("date"), "is_current": F.lit(True)}).drop("_is_new")
+    opening = opening.withColumn(surrogate, make_key(F.col(key), F.col("effective_date")))
+    missing = [c for c in dim.columns if c not in opening.columns]
+    opening = opening.withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in missing})
+    return (closed_rows.unionByName(keep).unionByName(closing.select(*dim.columns))
+            .unionByName(opening.select(*dim.columns)))

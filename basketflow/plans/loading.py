@@ -450,3 +450,50 @@ def delete_orders_cascade_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 def fill_missing_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_by_type(Extracts(spark, data_dir).raw("deliveries"))
+
+
+# Loader type handling and defaults ---------------------------------------------
+
+BOOLEAN_WORDS = ["true", "false", "TRUE", "FALSE", "True", "False"]
+
+
+def infer_booleans(df: DataFrame) -> DataFrame:
+    """Turn every text column in which *any* value spells true or false (in
+    lower, upper or title case) into a boolean column; its other values
+    become NULL.  One aggregate pass decides all columns at once."""
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not text_cols:
+        return df
+    flags = df.agg(*[F.bool_or(F.col(c).isin(BOOLEAN_WORDS)).alias(c) for c in text_cols]).first()
+    convert = [c for c in text_cols if flags[c]]
+    return df.withColumns({c: F.when(F.col(c).isin(BOOLEAN_WORDS), F.lower(F.col(c)) == "true") for c in convert})
+
+
+def infer_timestamps(df: DataFrame) -> DataFrame:
+    """Parse every text column whose name contains 'date' or 'time' (any case)
+    as a zone-free timestamp; unreadable values become NULL."""
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, StringType) and ("date" in f.name.lower() or "time" in f.name.lower())]
+    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in cols})
+
+
+# Column defaults the operational tables supply when a column is omitted.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "products": {"is_active": True},
+    "customers": {"is_active": True, "total_orders": 0},
+    "delivery_personnel": {"total_deliveries": 0, "status": "available", "is_active": True},
+    "customer_orders": {"discount_amount": 0, "tax_amount": 0, "payment_status": "pending",
+                        "order_status": "pending"},
+    "deliveries": {"delivery_status": "pending"},
+    "inventory": {"quantity_reserved": 0, "reorder_level": 50},
+}
+AUDIT_COLUMNS = ("created_at", "updated_at")
+
+
+def apply_column_defaults(df: DataFrame, table: str, as_of: Column | None = None) -> DataFrame:
+    """Supply the table's declared defaults for *omitted* columns, plus the
+    two audit timestamps; a column that is present keeps its NULLs."""
+    now = as_of if as_of is not None else F.localtimestamp()
+    adds = {c: F.lit(v) for c, v in COLUMN_DEFAULTS.get(table, {}).items() if c not in df.columns}
+    adds.update({c: now.cast("timestamp_ntz") for c in AUDIT_COLUMNS if c not in df.columns})
+    return df.withColumns(adds)

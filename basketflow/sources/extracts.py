@@ -107,3 +107,24 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     publish it with one statement where the whole load must be atomic."""
     props = {"batchsize": str(batch_size), **(properties or {})}
     df.write.jdbc(url, table, mode=mode, properties=props)
+
+
+def read_with_fallback(spark: SparkSession, table: str, preferred_dir: str, fallback_dir: str,
+                       fmt: str = "parquet") -> DataFrame:
+    """Read ``table`` from ``preferred_dir`` (say, the cleaned zone) and fall
+    back to ``fallback_dir`` (the raw zone) only when it is not there."""
+    from pyspark.errors import AnalysisException
+    try:
+        df = read_extract(spark, preferred_dir, table, fmt)
+        df.schema  # resolves the path now, so a missing folder falls back here
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return read_extract(spark, fallback_dir, table, fmt)
+
+
+def table_preview(df: DataFrame, key: str, n: int = 100) -> tuple[DataFrame, DataFrame]:
+    """A table's row count (one row) and its first ``n`` rows by ``key``;
+    the limit is the point of a preview, planned as a distributed top-n."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")), df.orderBy(key).limit(n)
