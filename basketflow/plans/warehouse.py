@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -254,36 +255,53 @@ class StarSchema:
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write every warehouse table under ``out_dir`` and return their row
-    counts.  Facts are partitioned by the month of their date key; the four
-    summaries are computed from the stored facts and dimensions and replace
-    their previous snapshots.  Dimensions are rebuilt from the full extract
-    history, so their versions and keys carry over from run to run."""
-    star = StarSchema(spark, data_dir)
+    counts.
+
+    Dimensions are written first and the facts look up the stored copies,
+    so no versioning window runs twice; the current orders and customers,
+    read by four tables, are computed once and kept for the run.  Facts are
+    partitioned by the month of their date key.  The four summaries are
+    computed from the stored facts and dimensions and replace their previous
+    snapshots.  Dimensions are rebuilt from the full extract history, so
+    versions and keys carry over from run to run.
+    """
+    base = out_dir.rstrip("/")
+    x = Extracts(spark, data_dir)
+    orders = x.current("customer_orders").persist(StorageLevel.MEMORY_AND_DISK)
+    customers = x.current("customers").persist(StorageLevel.MEMORY_AND_DISK)
     stored: dict[str, DataFrame] = {}
-    for name, df in star.tables().items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if name.startswith("fact_"):
-            key = "order_date_key" if name == "fact_orders" else "delivery_date_key"
-            (df.withColumn("month_key", F.floor(F.col(key) / 100).cast("int"))
+
+    def store(name: str, df: DataFrame, month_of: str | None = None) -> None:
+        path = f"{base}/{name}"
+        if month_of:
+            (df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int"))
              .repartition("month_key").write.mode("overwrite").partitionBy("month_key").parquet(path))
             stored[name] = spark.read.parquet(path).drop("month_key")
         else:
             df.write.mode("overwrite").parquet(path)
             stored[name] = spark.read.parquet(path)
-    snapshots = {
-        "mv_top_products": mv_top_products(stored["fact_orders"], stored["dim_product"]),
-        "mv_customer_segments": mv_customer_segments(stored["fact_orders"], stored["dim_customer"],
-                                                     stored["dim_date"]),
-        "mv_delivery_performance": mv_delivery_performance(stored["fact_deliveries"],
-                                                           stored["dim_delivery_personnel"]),
-        "mv_monthly_sales": mv_monthly_sales(stored["fact_orders"], stored["dim_date"]),
-    }
-    for name, df in snapshots.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
-    counts = [stored[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-              .groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+
+    try:
+        store("dim_date", dim_date(spark))
+        store("dim_customer", dim_customer(x.raw("customers"), orders))
+        store("dim_product", dim_product(x.raw("products"), x.current("categories")))
+        store("dim_delivery_personnel", dim_delivery_personnel(x.raw("delivery_personnel")))
+        store("dim_location", dim_location(orders, customers))
+        store("fact_orders", fact_orders(orders, x.current("order_items"), customers, stored["dim_customer"],
+                                         stored["dim_product"]), "order_date_key")
+        store("fact_deliveries", fact_deliveries(x.current("deliveries"), orders, customers,
+                                                 stored["dim_customer"], stored["dim_delivery_personnel"]),
+              "delivery_date_key")
+    finally:
+        orders.unpersist()
+        customers.unpersist()
+    store("mv_top_products", mv_top_products(stored["fact_orders"], stored["dim_product"]))
+    store("mv_customer_segments", mv_customer_segments(stored["fact_orders"], stored["dim_customer"],
+                                                       stored["dim_date"]))
+    store("mv_delivery_performance", mv_delivery_performance(stored["fact_deliveries"],
+                                                             stored["dim_delivery_personnel"]))
+    store("mv_monthly_sales", mv_monthly_sales(stored["fact_orders"], stored["dim_date"]))
+    counts = [stored[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n in stored]
     out = counts[0]
     for c in counts[1:]:
