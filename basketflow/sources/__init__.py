@@ -1,8 +1,8 @@
 """Readers and writers: raw extracts, current snapshots and job outputs."""
 
 from basketflow.sources.extracts import (
-    Extracts, materialize, read_csv, read_extract, read_table, register_tables, write_csv, write_jdbc,
+    Extracts, materialize, read_csv, read_extract, read_table, register_tables, snapshot_current, write_csv, write_jdbc,
 )
 
 __all__ = ["Extracts", "materialize", "read_csv", "read_extract", "read_table",
-           "register_tables", "write_csv", "write_jdbc"]
+           "register_tables", "snapshot_current", "write_csv", "write_jdbc"]

@@ -30,13 +30,23 @@ def read_extract(spark: SparkSession, data_dir: str, table: str, fmt: str = "par
     return reader.format(fmt).load(path)
 
 
+CURRENT_DIR_CONF = "basketflow.current.dir"
+
+
 class Extracts:
-    """The raw extracts of one folder, raw or reduced to their current rows."""
+    """The raw extracts of one folder, raw or reduced to their current rows.
+
+    On a cluster the current rows of every table can be materialized once
+    per night with ``snapshot_current``; when the session names that folder
+    in ``basketflow.current.dir``, ``current`` reads the snapshot instead of
+    re-deduplicating the raw extracts in every report.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.current_dir = spark.conf.get(CURRENT_DIR_CONF, None)
 
     def raw(self, table: str) -> DataFrame:
         """All rows as sent, copies and lineage columns included."""
@@ -44,6 +54,8 @@ class Extracts:
 
     def current(self, table: str) -> DataFrame:
         """Latest version of every id: greatest (extract_date, line_no)."""
+        if self.current_dir:
+            return self.spark.read.parquet(f"{self.current_dir.rstrip('/')}/{table}")
         _, key = EXTRACTS[table]
         return latest_version(self.raw(table), key)
 
@@ -128,3 +140,18 @@ def table_preview(df: DataFrame, key: str, n: int = 100) -> tuple[DataFrame, Dat
     """A table's row count (one row) and its first ``n`` rows by ``key``;
     the limit is the point of a preview, planned as a distributed top-n."""
     return df.agg(F.count(F.lit(1)).alias("row_count")), df.orderBy(key).limit(n)
+
+
+def snapshot_current(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the current rows of every extract under ``out_dir`` (one folder
+    per table, replacing the last snapshot) and return the paths.  Each table
+    is written hash-partitioned on its id, the layout the deduplication
+    leaves behind, so no extra shuffle is spent on the write.  Point
+    ``basketflow.current.dir`` at ``out_dir`` to make reports read it."""
+    x = Extracts(spark, data_dir)
+    x.current_dir = None
+    paths = {}
+    for table in EXTRACTS:
+        paths[table] = f"{out_dir.rstrip('/')}/{table}"
+        x.current(table).write.mode("overwrite").parquet(paths[table])
+    return paths

@@ -83,3 +83,16 @@ def test_constraint_check_writes_accepted_and_rejected_apart(spark, sf001):
     assert stored.count() == verdicts.count()
     rejected = stored.where(~F.col("accepted").cast("boolean"))
     assert rejected.where(F.size("violations") == 0).count() == 0
+
+
+def test_reports_read_a_current_snapshot_the_same(spark, sf001):
+    from basketflow.sources.extracts import CURRENT_DIR_CONF, snapshot_current
+    out = tempfile.mkdtemp(prefix="current-")
+    snapshot_current(spark, sf001, out)
+    direct = _rows(sales.category_revenue_job(spark, sf001))
+    spark.conf.set(CURRENT_DIR_CONF, out)
+    try:
+        via_snapshot = _rows(sales.category_revenue_job(spark, sf001))
+    finally:
+        spark.conf.unset(CURRENT_DIR_CONF)
+    assert via_snapshot == direct
