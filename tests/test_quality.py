@@ -16,6 +16,7 @@ JOBS = {
     "quality_report": (quality.quality_report_job, quality.QUALITY_REPORT_SQL),
     "quality_gate": (quality.quality_gate_job, quality.QUALITY_GATE_SQL),
     "table_profile": (quality.table_profile_job, quality.TABLE_PROFILE_SQL),
+    "quality_summary": (quality.quality_summary_job, quality.QUALITY_SUMMARY_SQL),
 }
 
 
