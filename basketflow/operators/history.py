@@ -27,6 +27,10 @@ def scd2_history(rows: DataFrame, key: str, tracked: Sequence[str], order: Seque
     opened the version.  Adds ``effective_date``, ``expiry_date`` (NULL while
     open) and ``is_current``.
     """
+    # Copies of a row (same file position) change nothing; collapsing them
+    # first is a partial aggregate, so even a huge group of copies reaches
+    # the per-key window as one row.
+    rows = rows.dropDuplicates([key, *order])
     w = Window.partitionBy(key).orderBy(*order)
     cur = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(cur).over(w)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.rules import dmean, full_name, spend_tier, whole_minutes
@@ -130,20 +130,27 @@ def fact_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, dim_c
         F.coalesce("tax_amount", F.lit(0).cast("decimal(10,2)")).alias("_tax"),
         "payment_method", "payment_status", "order_status")
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal")
-    per_order = Window.partitionBy("order_id")
     sub = F.coalesce(F.col("subtotal"), F.lit(0).cast("decimal(10,2)"))
-    j = (lines.join(o, "order_id")
-         .withColumn("_sum", F.sum(sub).over(per_order))
-         .withColumn("_last", F.col("order_item_id") == F.max("order_item_id").over(per_order)))
+    # Per-order totals are partial aggregates joined back (no per-order
+    # window), so even an order holding a large share of all lines is
+    # reduced before the shuffle and its join can be split by the planner.
+    per_order = lines.groupBy("order_id").agg(F.sum(sub).alias("_sum"), F.max("order_item_id").alias("_last_id"))
+    j = (lines.join(o, "order_id").join(per_order, "order_id")
+         .withColumn("_last", F.col("order_item_id") == F.col("_last_id")))
 
     def spread(total: str) -> Column:
         share = F.when(F.col("_sum") != 0, F.round(F.col(total) * sub / F.col("_sum"), 2)).otherwise(F.lit(0))
         return share.cast("decimal(12,2)")
 
-    for total, out in (("_disc", "_d_part"), ("_tax", "_t_part")):
-        j = j.withColumn(out, spread(total))
-        others = F.sum(F.when(~F.col("_last"), F.col(out)).otherwise(0)).over(per_order)
-        j = j.withColumn(out, F.when(F.col("_last"), F.col(total) - others).otherwise(F.col(out)))
+    j = j.withColumn("_d_part", spread("_disc")).withColumn("_t_part", spread("_tax"))
+    others = (j.where(~F.col("_last")).groupBy("order_id")
+              .agg(F.sum("_d_part").alias("_d_others"), F.sum("_t_part").alias("_t_others")))
+    zero = F.lit(0).cast("decimal(22,2)")
+    j = (j.join(others, "order_id", "left")
+         .withColumn("_d_part", F.when(F.col("_last"), F.col("_disc") - F.coalesce("_d_others", zero))
+                     .otherwise(F.col("_d_part")))
+         .withColumn("_t_part", F.when(F.col("_last"), F.col("_tax") - F.coalesce("_t_others", zero))
+                     .otherwise(F.col("_t_part"))))
     the_day = F.to_date("order_date")
     j = valid_on(j, dim_cust, "customer_id", "customer_id", the_day, "customer_key")
     j = valid_on(j, dim_prod, "product_id", "product_id", the_day, "product_key")

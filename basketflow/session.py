@@ -38,13 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages with ``DataFrame.checkpoint()`` into this folder,
     which on a cluster must be shared storage so a lost executor costs
-    nothing.  Only when the setting is absent (a local session, as in tests)
-    is a fresh local folder created and recorded in the session.
+    nothing.  Only a local session (as in tests) without the setting gets a
+    fresh local folder, recorded in the session; on a cluster a missing
+    setting is an error, never a folder on one machine's disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this cluster")
         configured = tempfile.mkdtemp(prefix="basketflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
