@@ -8,20 +8,18 @@ eliminates a valid later one).  Only the two de-duplicating cleaners shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.rules import (
-    DELIVERY_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES, strip_ws, title_case_runs,
+from basketflow.functions.rules import DELIVERY_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES
+from basketflow.operators.cleaning_steps import (
+    dedup_keep_first, fill_defaults, filter_domain, filter_positive, normalize_email, normalize_phone,
+    null_out_of_range, title_case, clamp_non_negative,
 )
-from basketflow.operators.versions import keep_first
 from basketflow.session import output_dir
 from basketflow.sources.extracts import Extracts
 
-# An email is local@domain.suffix: local and domain of word characters
-# (Unicode letters, digits, underscore), dots or hyphens; suffix of word characters.
-EMAIL_PATTERN = r"^[\p{L}\p{N}_.\-]+@[\p{L}\p{N}_.\-]+\.[\p{L}\p{N}_]+$"
-
 # Defaults written into missing cells, per table.
 CUSTOMER_DEFAULTS = {"address": "Address not provided", "city": "Unknown", "state": "Unknown", "is_active": True}
 PRODUCT_DEFAULTS = {"description": "No description available", "is_active": True}
@@ -30,23 +28,9 @@ ORDER_AMOUNTS = ["total_amount", "discount_amount", "tax_amount", "final_amount"
 STOCK_QUANTITIES = ["quantity_available", "quantity_reserved", "reorder_level"]
 DEFAULT_WAREHOUSE = "Warehouse-A"
 
-
 FILLED = "_filled"
 
 
-def _nulls(*cols: str) -> Column:
-    """Number of the given cells that are NULL in the row."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.col(c).isNull().cast("int")
-    return total
-
-
-def _fill(df: DataFrame, defaults: dict) -> DataFrame:
-    return (df.withColumn(FILLED, F.col(FILLED) + _nulls(*defaults))
-            .withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()}))
-
-
 def _tracked(raw: DataFrame) -> DataFrame:
     return raw.withColumn(FILLED, F.lit(0))
 
@@ -60,61 +44,56 @@ def clean_customers(raw: DataFrame, track: bool = False) -> DataFrame:
     look like local@domain.suffix → phone digits and + only → address
     defaults → names title-cased by letter runs.  With ``track`` a column
     ``_filled`` counts the cells of the row that received a default."""
-    email = F.lower(strip_ws("email"))
-    df = (keep_first(_tracked(raw), ["email"])
-          .withColumn("email", email)
-          .where(F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False))))
-    df = _fill(df, {"phone": "", **CUSTOMER_DEFAULTS})
-    df = df.withColumns({"phone": F.regexp_replace("phone", r"[^0-9+]", ""),
-                         "first_name": title_case_runs("first_name"),
-                         "last_name": title_case_runs("last_name")})
+    df = dedup_keep_first(_tracked(raw), ["email"])
+    df = normalize_email(df, "email")
+    df = normalize_phone(df, "phone", FILLED)
+    df = fill_defaults(df, CUSTOMER_DEFAULTS, FILLED)
+    df = title_case(df, ["first_name", "last_name"])
     return _finish(df, raw, track)
 
 
 def clean_products(raw: DataFrame, track: bool = False) -> DataFrame:
     """First row per raw (name, category) → name stripped and title-cased →
     price > 0 → description and activity defaults."""
-    df = (keep_first(_tracked(raw), ["product_name", "category_id"])
-          .withColumn("product_name", title_case_runs(strip_ws("product_name")))
-          .where(F.col("price") > 0))
-    return _finish(_fill(df, PRODUCT_DEFAULTS), raw, track)
+    df = dedup_keep_first(_tracked(raw), ["product_name", "category_id"])
+    df = title_case(df, ["product_name"], strip=True)
+    df = filter_positive(df, ["price"])
+    return _finish(fill_defaults(df, PRODUCT_DEFAULTS, FILLED), raw, track)
 
 
 def clean_orders(raw: DataFrame, track: bool = False) -> DataFrame:
     """Drop undated rows → amounts default 0 → final amount > 0 → statuses
     default 'pending' and must be known (exact match) → address defaults.
     No de-duplication and no shuffle."""
-    zero = F.lit(0).cast("decimal(10,2)")
-    df = _fill(_tracked(raw).where(F.col("order_date").isNotNull()), {c: zero for c in ORDER_AMOUNTS})
-    df = df.where(F.col("final_amount") > 0)
-    df = _fill(df, {"payment_status": "pending"}).where(F.col("payment_status").isin(PAYMENT_STATUSES))
-    df = _fill(df, {"order_status": "pending"}).where(F.col("order_status").isin(ORDER_STATUSES))
-    return _finish(_fill(df, ORDER_ADDRESS_DEFAULTS), raw, track)
+    df = _tracked(raw).where(F.col("order_date").isNotNull())
+    df = fill_defaults(df, {c: 0 for c in ORDER_AMOUNTS}, FILLED)
+    df = filter_positive(df, ["final_amount"])
+    df = filter_domain(df, "payment_status", PAYMENT_STATUSES, "pending", FILLED)
+    df = filter_domain(df, "order_status", ORDER_STATUSES, "pending", FILLED)
+    return _finish(fill_defaults(df, ORDER_ADDRESS_DEFAULTS, FILLED), raw, track)
 
 
 def clean_order_items(raw: DataFrame, track: bool = False) -> DataFrame:
     """Positive quantity and unit price; subtotal recomputed as their product."""
-    df = (_tracked(raw).where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
-          .withColumn("subtotal", (F.col("quantity") * F.col("unit_price")).try_cast("decimal(10,2)")))
+    df = filter_positive(_tracked(raw), ["quantity", "unit_price"])
+    df = df.withColumn("subtotal", (F.col("quantity") * F.col("unit_price")).try_cast("decimal(10,2)"))
     return _finish(df, raw, track)
 
 
 def clean_deliveries(raw: DataFrame, track: bool = False) -> DataFrame:
     """Distance ≤ 0 and rating outside [0, 5] become NULL; status defaults to
     'pending' and must be known.  Times are kept as given."""
-    rating = F.col("delivery_rating")
-    df = _tracked(raw).withColumns({
-        "distance_km": F.when(~(F.col("distance_km") <= 0), F.col("distance_km")),
-        "delivery_rating": F.when((rating >= 0) & (rating <= 5), rating)})
-    df = _fill(df, {"delivery_status": "pending"}).where(F.col("delivery_status").isin(DELIVERY_STATUSES))
+    df = null_out_of_range(_tracked(raw), "distance_km", lo=0, inclusive=False)
+    df = null_out_of_range(df, "delivery_rating", 0, 5)
+    df = filter_domain(df, "delivery_status", DELIVERY_STATUSES, "pending", FILLED)
     return _finish(df, raw, track)
 
 
 def clean_inventory(raw: DataFrame, track: bool = False) -> DataFrame:
     """The three quantities become non-negative integers (missing → 0);
     missing warehouse → 'Warehouse-A'.  No row is dropped."""
-    df = _fill(_tracked(raw), {**{c: 0 for c in STOCK_QUANTITIES}, "warehouse_location": DEFAULT_WAREHOUSE})
-    df = df.withColumns({c: F.greatest(F.col(c), F.lit(0)) for c in STOCK_QUANTITIES})
+    df = clamp_non_negative(_tracked(raw), STOCK_QUANTITIES, FILLED)
+    df = fill_defaults(df, {"warehouse_location": DEFAULT_WAREHOUSE}, FILLED)
     return _finish(df, raw, track)
 
 
@@ -173,14 +152,50 @@ def cleaning_counts(x: Extracts) -> DataFrame:
     return result
 
 
+CLEAN_ORDER = ["customers", "products", "customer_orders", "order_items", "deliveries", "inventory",
+               "delivery_personnel"]
+COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, rows_removed bigint, nulls_filled bigint"
+
+
+def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict[str, tuple[int, int, int]]]:
+    """Clean every extract once, write it under ``out_dir/<table>``
+    (replacing the last run) and read the stored copy back.
+
+    Parents are written before children, so orphan pruning joins against the
+    stored customers, products and orders instead of recomputing their
+    cleaning.  Each cleaned table is persisted while it is written and
+    counted, so the counts (rows in, rows out, cells filled with a default)
+    cost no second pass.  Returns the stored tables and the counts.
+    """
+    spark = x.spark
+    base = out_dir.rstrip("/")
+    stored: dict[str, DataFrame] = {}
+    counts: dict[str, tuple[int, int, int]] = {}
+    for name in CLEAN_ORDER:
+        cleaned = CLEANERS[name](x.raw(name), track=True)
+        if name == "customer_orders":
+            cleaned = cleaned.join(stored["customers"].select("customer_id").distinct(), "customer_id",
+                                   "left_semi").select(*cleaned.columns)
+        elif name == "order_items":
+            cleaned = (cleaned.join(stored["customer_orders"].select("order_id").distinct(), "order_id", "left_semi")
+                       .join(stored["products"].select("product_id").distinct(), "product_id", "left_semi")
+                       .select(*cleaned.columns))
+        cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cleaned.drop(FILLED).write.mode("overwrite").parquet(f"{base}/{name}")
+            out = cleaned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(FILLED), F.lit(0)).alias("f")).first()
+        finally:
+            cleaned.unpersist()
+        stored[name] = spark.read.parquet(f"{base}/{name}")
+        counts[name] = (x.raw(name).count(), int(out["n"]), int(out["f"]))
+    return stored, counts
+
+
 def write_cleaned(x: Extracts, out_dir: str) -> dict[str, str]:
     """Write every cleaned table as Parquet under ``out_dir``, replacing the
     last run; returns the written paths."""
-    paths = {}
-    for name, df in cleaned_tables(x).items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    store_cleaned(x, out_dir)
+    return {name: f"{out_dir.rstrip('/')}/{name}" for name in CLEAN_ORDER}
 
 
 def pruned_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -234,9 +249,8 @@ def prune_orphans_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clean_raw_extracts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the seven raw extracts, prune orphans, write the cleaned tables
     (replacing the last run) and return the per-table cleaning counts."""
-    x = Extracts(spark, data_dir)
-    write_cleaned(x, out_dir or f"{output_dir(spark)}/cleaned")
-    return cleaning_counts(x)
+    _, counts = store_cleaned(Extracts(spark, data_dir), out_dir or f"{output_dir(spark)}/cleaned")
+    return spark.createDataFrame([(n, i, o, i - o, f) for n, (i, o, f) in counts.items()], COUNTS_SCHEMA)
 
 
 # What each cleaner returns, stated in DuckDB SQL over the raw tables. ---------

@@ -92,8 +92,10 @@ def read_table(spark: SparkSession, path: str, fmt: str = "csv",
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing what is there.  Every executor
-    writes its own part; nothing passes through the driver."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writes its own part; nothing passes through the driver.  Values keep
+    their leading and trailing spaces (Spark trims them unless told not to)."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
