@@ -230,6 +230,21 @@ def mv_monthly_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
             .orderBy("year", "month"))
 
 
+FACT_DATE_KEYS = {"fact_orders": "order_date_key", "fact_deliveries": "delivery_date_key"}
+
+
+def store_table(spark: SparkSession, df: DataFrame, path: str, month_of: str | None = None) -> DataFrame:
+    """Write a warehouse table, replacing the previous copy, and return the
+    stored table.  Facts are partitioned by the month (yyyymm) of their date
+    key so month filters prune whole folders."""
+    if month_of:
+        (df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int"))
+         .repartition("month_key").write.mode("overwrite").partitionBy("month_key").parquet(path))
+        return spark.read.parquet(path).drop("month_key")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class StarSchema:
     """Lazy builder of every warehouse table from one folder of extracts."""
 
@@ -279,14 +294,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame, month_of: str | None = None) -> None:
-        path = f"{base}/{name}"
-        if month_of:
-            (df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int"))
-             .repartition("month_key").write.mode("overwrite").partitionBy("month_key").parquet(path))
-            stored[name] = spark.read.parquet(path).drop("month_key")
-        else:
-            df.write.mode("overwrite").parquet(path)
-            stored[name] = spark.read.parquet(path)
+        stored[name] = store_table(spark, df, f"{base}/{name}", month_of)
 
     try:
         store("dim_date", dim_date(spark))
@@ -334,32 +342,45 @@ def dim_delivery_personnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarSchema(spark, data_dir).dim_delivery_personnel
 
 
-def fact_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StarSchema(spark, data_dir).fact_orders
+def _stored(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None) -> DataFrame:
+    path = f"{(out_dir or output_dir(spark) + '/warehouse').rstrip('/')}/{name}"
+    return store_table(spark, df, path, FACT_DATE_KEYS.get(name))
+
+
+def fact_orders_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the order fact, store it partitioned by order month, return it."""
+    return _stored(spark, "fact_orders", StarSchema(spark, data_dir).fact_orders, out_dir)
 
 
-def fact_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StarSchema(spark, data_dir).fact_deliveries
+def fact_deliveries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the delivery fact, store it partitioned by delivery month, return it."""
+    return _stored(spark, "fact_deliveries", StarSchema(spark, data_dir).fact_deliveries, out_dir)
 
 
-def mv_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mv_top_products_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the product sales snapshot (replacing the last one) and return it."""
     s = StarSchema(spark, data_dir)
-    return mv_top_products(s.fact_orders, s.dim_product)
+    return _stored(spark, "mv_top_products", mv_top_products(s.fact_orders, s.dim_product), out_dir)
 
 
-def mv_customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mv_customer_segments_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the customer segment snapshot and return it."""
     s = StarSchema(spark, data_dir)
-    return mv_customer_segments(s.fact_orders, s.dim_customer, s.calendar)
+    return _stored(spark, "mv_customer_segments", mv_customer_segments(s.fact_orders, s.dim_customer, s.calendar),
+                   out_dir)
 
 
-def mv_delivery_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mv_delivery_performance_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the courier performance snapshot and return it."""
     s = StarSchema(spark, data_dir)
-    return mv_delivery_performance(s.fact_deliveries, s.dim_delivery_personnel)
+    return _stored(spark, "mv_delivery_performance",
+                   mv_delivery_performance(s.fact_deliveries, s.dim_delivery_personnel), out_dir)
 
 
-def mv_monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mv_monthly_sales_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the monthly sales snapshot and return it."""
     s = StarSchema(spark, data_dir)
-    return mv_monthly_sales(s.fact_orders, s.calendar)
+    return _stored(spark, "mv_monthly_sales", mv_monthly_sales(s.fact_orders, s.calendar), out_dir)
 
 
 def build_star_schema_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
