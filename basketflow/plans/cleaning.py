@@ -3,7 +3,7 @@
 Each cleaner is a chain of column expressions and filters; the step order is
 part of the meaning (for example, customers are de-duplicated on the raw
 email before it is normalised, and an invalid first duplicate of a product
-eliminates a valid later one).  Only the two de-duplicating cleaners shuffle.
+eliminates a valid later one).  Only the three de-duplicating cleaners shuffle.
 """
 
 from __future__ import annotations
