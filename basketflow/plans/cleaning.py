@@ -17,7 +17,7 @@ from basketflow.operators.cleaning_steps import (
     dedup_keep_first, fill_defaults, filter_domain, filter_positive, normalize_email, normalize_phone,
     null_out_of_range, title_case, clamp_non_negative,
 )
-from basketflow.session import output_dir
+from basketflow.session import output_dir, run_concurrently
 from basketflow.sources.extracts import Extracts
 
 # Defaults written into missing cells, per table.
@@ -154,6 +154,8 @@ def cleaning_counts(x: Extracts) -> DataFrame:
 
 CLEAN_ORDER = ["customers", "products", "customer_orders", "order_items", "deliveries", "inventory",
                "delivery_personnel"]
+CLEAN_LEVELS = [["customers", "products", "deliveries", "inventory", "delivery_personnel"], ["customer_orders"],
+                ["order_items"]]
 COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, rows_removed bigint, nulls_filled bigint"
 
 
@@ -171,7 +173,8 @@ def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict
     base = out_dir.rstrip("/")
     stored: dict[str, DataFrame] = {}
     counts: dict[str, tuple[int, int, int]] = {}
-    for name in CLEAN_ORDER:
+
+    def clean_one(name: str) -> tuple[DataFrame, tuple[int, int, int]]:
         cleaned = CLEANERS[name](x.raw(name), track=True)
         if name == "customer_orders":
             cleaned = cleaned.join(stored["customers"].select("customer_id").distinct(), "customer_id",
@@ -186,8 +189,12 @@ def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict
             out = cleaned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(FILLED), F.lit(0)).alias("f")).first()
         finally:
             cleaned.unpersist()
-        stored[name] = spark.read.parquet(f"{base}/{name}")
-        counts[name] = (x.raw(name).count(), int(out["n"]), int(out["f"]))
+        return spark.read.parquet(f"{base}/{name}"), (x.raw(name).count(), int(out["n"]), int(out["f"]))
+
+    # Parents before children; tables of one level are cleaned side by side.
+    for level in CLEAN_LEVELS:
+        for name, (df, count) in run_concurrently({n: (lambda n=n: clean_one(n)) for n in level}).items():
+            stored[name], counts[name] = df, count
     return stored, counts
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.rules import dmean, full_name, spend_tier, whole_minutes
 from basketflow.operators.history import scd2_history, valid_on
-from basketflow.session import output_dir
+from basketflow.session import output_dir, run_concurrently
 from basketflow.sources.extracts import Extracts
 
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -281,7 +281,9 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
     Dimensions are written first and the facts look up the stored copies,
     so no versioning window runs twice; the current orders and customers,
-    read by four tables, are computed once and kept for the run.  Facts are
+    read by four tables, are computed once and kept for the run.  Tables of
+    one step (the dimensions, the two facts, the four summaries) are written
+    side by side as concurrent Spark jobs.  Facts are
     partitioned by the month of their date key.  The four summaries are
     computed from the stored facts and dimensions and replace their previous
     snapshots.  Dimensions are rebuilt from the full extract history, so
@@ -293,29 +295,36 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     customers = x.current("customers").persist(StorageLevel.MEMORY_AND_DISK)
     stored: dict[str, DataFrame] = {}
 
-    def store(name: str, df: DataFrame, month_of: str | None = None) -> None:
-        stored[name] = store_table(spark, df, f"{base}/{name}", month_of)
+    def store_all(tables: dict[str, tuple[DataFrame, str | None]]) -> None:
+        stored.update(run_concurrently({
+            name: (lambda n=name, d=df, m=month: store_table(spark, d, f"{base}/{n}", m))
+            for name, (df, month) in tables.items()}))
 
     try:
-        store("dim_date", dim_date(spark))
-        store("dim_customer", dim_customer(x.raw("customers"), orders))
-        store("dim_product", dim_product(x.raw("products"), x.current("categories")))
-        store("dim_delivery_personnel", dim_delivery_personnel(x.raw("delivery_personnel")))
-        store("dim_location", dim_location(orders, customers))
-        store("fact_orders", fact_orders(orders, x.current("order_items"), customers, stored["dim_customer"],
-                                         stored["dim_product"]), "order_date_key")
-        store("fact_deliveries", fact_deliveries(x.current("deliveries"), orders, customers,
-                                                 stored["dim_customer"], stored["dim_delivery_personnel"]),
-              "delivery_date_key")
+        store_all({
+            "dim_date": (dim_date(spark), None),
+            "dim_customer": (dim_customer(x.raw("customers"), orders), None),
+            "dim_product": (dim_product(x.raw("products"), x.current("categories")), None),
+            "dim_delivery_personnel": (dim_delivery_personnel(x.raw("delivery_personnel")), None),
+            "dim_location": (dim_location(orders, customers), None),
+        })
+        store_all({
+            "fact_orders": (fact_orders(orders, x.current("order_items"), customers, stored["dim_customer"],
+                                        stored["dim_product"]), "order_date_key"),
+            "fact_deliveries": (fact_deliveries(x.current("deliveries"), orders, customers, stored["dim_customer"],
+                                                stored["dim_delivery_personnel"]), "delivery_date_key"),
+        })
     finally:
         orders.unpersist()
         customers.unpersist()
-    store("mv_top_products", mv_top_products(stored["fact_orders"], stored["dim_product"]))
-    store("mv_customer_segments", mv_customer_segments(stored["fact_orders"], stored["dim_customer"],
-                                                       stored["dim_date"]))
-    store("mv_delivery_performance", mv_delivery_performance(stored["fact_deliveries"],
-                                                             stored["dim_delivery_personnel"]))
-    store("mv_monthly_sales", mv_monthly_sales(stored["fact_orders"], stored["dim_date"]))
+    store_all({
+        "mv_top_products": (mv_top_products(stored["fact_orders"], stored["dim_product"]), None),
+        "mv_customer_segments": (mv_customer_segments(stored["fact_orders"], stored["dim_customer"],
+                                                      stored["dim_date"]), None),
+        "mv_delivery_performance": (mv_delivery_performance(stored["fact_deliveries"],
+                                                            stored["dim_delivery_personnel"]), None),
+        "mv_monthly_sales": (mv_monthly_sales(stored["fact_orders"], stored["dim_date"]), None),
+    })
     counts = [stored[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n in stored]
     out = counts[0]

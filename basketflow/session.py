@@ -60,3 +60,15 @@ def output_dir(spark: SparkSession) -> str:
     names one, else an ``outputs`` folder beside the shared checkpoints."""
     configured = spark.conf.get("basketflow.output.dir", None)
     return configured or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from several threads and return their
+    results by name.  Spark schedules the jobs side by side, so small tables
+    written in the same step do not leave the cluster idle.  The first
+    failure is raised after all tasks have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
