@@ -4,7 +4,8 @@
     python -m basketflow run <job> <extracts folder> [--out PATH] [--format parquet|csv|json]
 
 With ``spark-submit`` the cluster's master and settings apply; ``--master``
-is for local runs.  Without ``--out`` the first rows are printed.
+is for local runs.  With ``--out`` the result is written as a new run folder
+under that path (printed); without it the first rows are printed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from basketflow.plans import (
     cleaning, customers, dashboard, delivery, inventory, loading, quality, runs, sales, timeline, warehouse,
 )
 from basketflow.session import build_session
+from basketflow.sources.outputs import CSV_OPTIONS, write_run
 from basketflow.streaming import monitor
 
 MODULES = [cleaning, customers, dashboard, delivery, inventory, loading, quality, runs, sales, timeline, warehouse,
@@ -52,10 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     df = jobs[args.job](spark, args.folder)
     if args.out:
-        writer = df.write.mode("overwrite")
-        if args.format == "csv":
-            writer = writer.option("header", True)
-        writer.format(args.format).save(args.out)
+        options = CSV_OPTIONS if args.format == "csv" else None
+        print(write_run(df, args.out, args.format, options=options))
     else:
         df.show(20, truncate=False)
     return 0

@@ -18,6 +18,7 @@ from basketflow.operators.cleaning_steps import (
     null_out_of_range, title_case, clamp_non_negative,
 )
 from basketflow.session import output_dir, run_concurrently
+from basketflow.sources.outputs import write_run
 from basketflow.sources.extracts import Extracts
 
 # Defaults written into missing cells, per table.
@@ -160,8 +161,8 @@ COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, rows_remove
 
 
 def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict[str, tuple[int, int, int]]]:
-    """Clean every extract once, write it under ``out_dir/<table>``
-    (replacing the last run) and read the stored copy back.
+    """Clean every extract once, write it under ``out_dir/<table>`` (a new
+    run superseding the last) and read the stored copy back.
 
     Parents are written before children, so orphan pruning joins against the
     stored customers, products and orders instead of recomputing their
@@ -185,11 +186,11 @@ def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict
                        .select(*cleaned.columns))
         cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            cleaned.drop(FILLED).write.mode("overwrite").parquet(f"{base}/{name}")
+            path = write_run(cleaned.drop(FILLED), f"{base}/{name}")
             out = cleaned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(FILLED), F.lit(0)).alias("f")).first()
         finally:
             cleaned.unpersist()
-        return spark.read.parquet(f"{base}/{name}"), (x.raw(name).count(), int(out["n"]), int(out["f"]))
+        return spark.read.parquet(path), (x.raw(name).count(), int(out["n"]), int(out["f"]))
 
     # Parents before children; tables of one level are cleaned side by side.
     for level in CLEAN_LEVELS:
@@ -247,9 +248,7 @@ def prune_orphans_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     x = Extracts(spark, data_dir)
     tables = cleaned_tables(x)
     target = out_dir or f"{output_dir(spark)}/pruned"
-    for name in ("customer_orders", "order_items"):
-        tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
-    written = {n: spark.read.parquet(f"{target}/{n}") for n in ("customer_orders", "order_items")}
+    written = {n: spark.read.parquet(write_run(tables[n], f"{target}/{n}")) for n in ("customer_orders", "order_items")}
     return pruned_rows(written["customer_orders"], written["order_items"])
 
 

@@ -18,6 +18,7 @@ from basketflow.operators.versions import FILE_ORDER
 from basketflow.plans import _sql
 from basketflow.session import checkpoint_dir, output_dir
 from basketflow.sources.extracts import Extracts, register_tables
+from basketflow.sources.outputs import write_run
 from basketflow.sources.schemas import EXTRACTS
 
 
@@ -425,9 +426,7 @@ def order_constraint_check_job(spark: SparkSession, data_dir: str, out_dir: str
     x = Extracts(spark, data_dir)
     checked = order_constraint_check(x.current("customer_orders"), x.current("customers"))
     target = out_dir or f"{output_dir(spark)}/order_constraints"
-    written = checked.write.mode("overwrite").partitionBy("accepted")
-    written.parquet(target)
-    stored = spark.read.parquet(target)
+    stored = spark.read.parquet(write_run(checked, target, partition_by=["accepted"]))
     return stored.select("order_id", "violations", F.col("accepted").cast("boolean").alias("accepted"))
 
 
@@ -443,8 +442,8 @@ def delete_orders_cascade_job(spark: SparkSession, data_dir: str, out_dir: str |
     decisions, orders, items = delete_orders_cascade(
         x.current("customer_orders"), x.current("order_items"), x.current("deliveries"))
     target = out_dir or f"{output_dir(spark)}/after_delete"
-    orders.write.mode("overwrite").parquet(f"{target}/customer_orders")
-    items.write.mode("overwrite").parquet(f"{target}/order_items")
+    write_run(orders, f"{target}/customer_orders")
+    write_run(items, f"{target}/order_items")
     return decisions
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.rules import dmean, full_name, spend_tier, whole_minutes
 from basketflow.operators.history import scd2_history, valid_on
 from basketflow.session import output_dir, run_concurrently
+from basketflow.sources.outputs import write_run
 from basketflow.sources.extracts import Extracts
 
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -233,16 +234,14 @@ def mv_monthly_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 FACT_DATE_KEYS = {"fact_orders": "order_date_key", "fact_deliveries": "delivery_date_key"}
 
 
-def store_table(spark: SparkSession, df: DataFrame, path: str, month_of: str | None = None) -> DataFrame:
-    """Write a warehouse table, replacing the previous copy, and return the
-    stored table.  Facts are partitioned by the month (yyyymm) of their date
-    key so month filters prune whole folders."""
+def store_table(spark: SparkSession, df: DataFrame, base: str, month_of: str | None = None) -> DataFrame:
+    """Write a warehouse table as a new run under ``base`` (superseding the
+    previous one) and return the stored table.  Facts are partitioned by the
+    month (yyyymm) of their date key so month filters prune whole folders."""
     if month_of:
-        (df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int"))
-         .repartition("month_key").write.mode("overwrite").partitionBy("month_key").parquet(path))
-        return spark.read.parquet(path).drop("month_key")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        monthly = df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int")).repartition("month_key")
+        return spark.read.parquet(write_run(monthly, base, partition_by=["month_key"])).drop("month_key")
+    return spark.read.parquet(write_run(df, base))
 
 
 class StarSchema:

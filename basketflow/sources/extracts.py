@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketflow.operators.versions import latest_version
+from basketflow.sources.outputs import CSV_OPTIONS, latest_run, read_latest, write_run
 from basketflow.sources.schemas import ALL_TABLES, EXTRACTS
 
 
@@ -55,7 +56,7 @@ class Extracts:
     def current(self, table: str) -> DataFrame:
         """Latest version of every id: greatest (extract_date, line_no)."""
         if self.current_dir:
-            return self.spark.read.parquet(f"{self.current_dir.rstrip('/')}/{table}")
+            return read_latest(self.spark, f"{self.current_dir.rstrip('/')}/{table}")
         _, key = EXTRACTS[table]
         return latest_version(self.raw(table), key)
 
@@ -90,21 +91,28 @@ def read_table(spark: SparkSession, path: str, fmt: str = "csv",
     return reader.load(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing what is there.  Every executor
-    writes its own part; nothing passes through the driver.  Values keep
-    their leading and trailing spaces (Spark trims them unless told not to)."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+def write_csv(df: DataFrame, base: str) -> str:
+    """Write a header CSV folder as a new run under ``base`` (the newest run
+    supersedes earlier ones; see ``sources.outputs``) and return its path.
+    Every executor writes its own part; nothing passes through the driver.
+    Values keep their leading and trailing spaces (Spark trims them unless
+    told not to)."""
+    return write_run(df, base, "csv", options=CSV_OPTIONS)
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a result as a Parquet snapshot, replacing the previous one, and
-    return the stored copy.  Running it again is the refresh."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_csv_output(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+    """Read the newest CSV run written by ``write_csv``."""
+    path = latest_run(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no committed run under {base}")
+    return read_csv(spark, path, schema)
+
+
+def materialize(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a result as a Parquet snapshot (a new run under ``base`` that
+    supersedes the previous one) and return the stored copy.  Running it
+    again is the refresh."""
+    path = write_run(df, base, partition_by=partition_by)
     return df.sparkSession.read.parquet(path)
 
 
@@ -146,14 +154,11 @@ def table_preview(df: DataFrame, key: str, n: int = 100) -> tuple[DataFrame, Dat
 
 def snapshot_current(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the current rows of every extract under ``out_dir`` (one folder
-    per table, replacing the last snapshot) and return the paths.  Each table
-    is written hash-partitioned on its id, the layout the deduplication
-    leaves behind, so no extra shuffle is spent on the write.  Point
-    ``basketflow.current.dir`` at ``out_dir`` to make reports read it."""
+    per table; each call adds a run that supersedes the last) and return the
+    run paths.  Each table is written hash-partitioned on its id, the layout
+    the deduplication leaves behind, so no extra shuffle is spent on the
+    write.  Point ``basketflow.current.dir`` at ``out_dir`` to make reports
+    read the newest snapshot."""
     x = Extracts(spark, data_dir)
     x.current_dir = None
-    paths = {}
-    for table in EXTRACTS:
-        paths[table] = f"{out_dir.rstrip('/')}/{table}"
-        x.current(table).write.mode("overwrite").parquet(paths[table])
-    return paths
+    return {table: write_run(x.current(table), f"{out_dir.rstrip('/')}/{table}") for table in EXTRACTS}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketflow.plans import cleaning, customers, delivery, inventory, loading, quality, runs, sales, timeline
 from basketflow.plans import warehouse
 from basketflow.sources.extracts import Extracts
+from basketflow.sources.outputs import committed_runs, latest_run, read_latest
 
 
 def _rows(df):
@@ -27,13 +28,15 @@ def test_daily_batch_run_counts_and_rerun(spark, sf001):
     clean = {r.table_name: r.rows_out for r in cleaning.cleaning_counts(x).collect()}
     for name in clean:
         assert counts[name][1] == clean[name]
-    stored_orders = spark.read.parquet(f"{out}/operational/customer_orders")
+    stored_orders = read_latest(spark, f"{out}/operational/customer_orders")
     assert stored_orders.count() == counts["customer_orders"][2]
     assert stored_orders.groupBy("order_id").count().where("count > 1").count() == 0
-    analyses = spark.read.option("header", True).csv(f"{out}/analyses/courier_report")
+    analyses = spark.read.option("header", True).csv(latest_run(spark, f"{out}/analyses/courier_report"))
     assert analyses.count() > 0
+    runs_before = len(committed_runs(spark, f"{out}/operational/customer_orders"))
     assert _rows(runs.daily_batch_run(spark, sf001, out)) == first
-    assert spark.read.parquet(f"{out}/operational/customer_orders").count() == counts["customer_orders"][2]
+    assert len(committed_runs(spark, f"{out}/operational/customer_orders")) == runs_before + 1
+    assert read_latest(spark, f"{out}/operational/customer_orders").count() == counts["customer_orders"][2]
 
 
 def test_batch_analytics_counts_match_queries(spark, sf001):
@@ -51,7 +54,7 @@ def test_batch_analytics_counts_match_queries(spark, sf001):
     for name, job in single.items():
         assert got[name][0] == job(spark, sf001).count(), name
         assert got[name][1] == (name in runs.WRITTEN_ANALYSES)
-    csv = spark.read.option("header", True).csv(f"{out}/sales_performance")
+    csv = spark.read.option("header", True).csv(latest_run(spark, f"{out}/sales_performance"))
     assert csv.count() == got["sales_performance"][0]
 
 
@@ -70,7 +73,8 @@ def test_star_schema_counts_match_tables(spark, sf001):
     assert got["dim_date"] == 1096
     for name, job in singles.items():
         assert got[name] == job(spark, sf001).count(), name
-    months = [p for p in os.listdir(f"{out}/fact_orders") if p.startswith("month_key=")]
+    fact_run = latest_run(spark, f"{out}/fact_orders").replace("file:", "")
+    months = [p for p in os.listdir(fact_run) if p.startswith("month_key=")]
     assert len(months) > 12
     again = {r.table_name: r.row_count for r in warehouse.build_star_schema(spark, sf001, out).collect()}
     assert again == got
@@ -79,7 +83,7 @@ def test_star_schema_counts_match_tables(spark, sf001):
 def test_constraint_check_writes_accepted_and_rejected_apart(spark, sf001):
     out = tempfile.mkdtemp(prefix="constraints-")
     verdicts = loading.order_constraint_check_job(spark, sf001, out)
-    stored = spark.read.parquet(out)
+    stored = read_latest(spark, out)
     assert stored.count() == verdicts.count()
     rejected = stored.where(~F.col("accepted").cast("boolean"))
     assert rejected.where(F.size("violations") == 0).count() == 0

@@ -14,8 +14,7 @@ from tests.conftest import normalize_rows, sort_key
 def test_csv_round_trip_keeps_text_and_types(spark, odd_dir):
     raw = Extracts(spark, odd_dir).raw("customers")
     out = tempfile.mkdtemp(prefix="csv-") + "/customers"
-    write_csv(raw, out)
-    back = read_csv(spark, out, CUSTOMERS)
+    back = read_csv(spark, write_csv(raw, out), CUSTOMERS)
     assert back.schema == raw.schema
     # Empty strings and NULLs are both written as empty fields in CSV, so the
     # comparison treats them alike; everything else must come back as it was.
@@ -35,13 +34,16 @@ def test_inferred_csv_reading_and_null_tokens(spark):
     assert rows[0][2] == 'said "hi"' and rows[1][1] is None
 
 
-def test_materialize_replaces_snapshot(spark, sf001):
+def test_materialize_supersedes_without_deleting(spark, sf001):
+    from basketflow.sources.outputs import committed_runs, read_latest
     cats = Extracts(spark, sf001).current("categories")
     path = tempfile.mkdtemp(prefix="mat-") + "/snap"
     first = materialize(cats, path).count()
     second = materialize(cats.limit(3), path).count()
     assert (first, second) == (16, 3)
-    assert read_table(spark, path, "parquet").count() == 3
+    assert read_latest(spark, path).count() == 3
+    runs = committed_runs(spark, path)
+    assert len(runs) == 2 and read_table(spark, runs[0], "parquet").count() == 16
 
 
 def test_register_tables_and_preview(spark, sf001):
