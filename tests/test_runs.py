@@ -100,3 +100,14 @@ def test_reports_read_a_current_snapshot_the_same(spark, sf001):
     finally:
         spark.conf.unset(CURRENT_DIR_CONF)
     assert via_snapshot == direct
+
+
+def test_concurrent_steps_return_by_name_and_raise_failures():
+    from basketflow.session import run_concurrently
+    assert run_concurrently({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+    def boom():
+        raise ValueError("step failed")
+    import pytest
+    with pytest.raises(ValueError):
+        run_concurrently({"ok": lambda: 1, "bad": boom})
