@@ -90,3 +90,38 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[
     opening = opening.withColumns({c: F.lit(None).cast(dim.schema[c].dataType) for c in missing})
     return (closed_rows.unionByName(keep).unionByName(closing.select(*dim.columns))
             .unionByName(opening.select(*dim.columns)))
+
+
+def extend_history(prev: DataFrame, new_rows: DataFrame, key: str, tracked: Sequence[str], surrogate: str,
+                   make_key, order: Sequence[str] = FILE_ORDER, change_date: str = "extract_date") -> DataFrame:
+    """Extend a stored type-2 dimension with rows that arrived after it was built.
+
+    ``prev`` holds the stored versions; ``new_rows`` the later rows, already
+    projected to the dimension's columns plus the file-order columns.  Each
+    key's open version is placed before its new rows and the same
+    change test as ``scd2_history`` runs over them, so the result equals a
+    rebuild from the whole history while reading only the new rows.  Closed
+    versions are kept as they are.
+    """
+    cols = [c for c in prev.columns if c not in ("effective_date", "expiry_date", "is_current", surrogate)]
+    seeds = (prev.where("is_current")
+             .select(*cols, F.lit(0).alias("_src"), F.col("effective_date").alias("_seed_eff"),
+                     F.col(surrogate).alias("_seed_key"),
+                     *[F.lit(None).cast(new_rows.schema[c].dataType).alias(c) for c in order]))
+    fresh = (new_rows.dropDuplicates([key, *order])
+             .select(*cols, F.lit(1).alias("_src"), F.lit(None).cast("date").alias("_seed_eff"),
+                     F.lit(None).cast("bigint").alias("_seed_key"), *order))
+    rows = seeds.unionByName(fresh)
+    w = Window.partitionBy(key).orderBy("_src", *order)
+    cur = F.struct(*[F.col(c) for c in tracked])
+    opened = (rows.withColumn("_tracked", cur).withColumn("_prev", F.lag(cur).over(w))
+              .where(F.col("_prev").isNull() | ~F.col("_tracked").eqNullSafe(F.col("_prev"))))
+    v = Window.partitionBy(key).orderBy("_src", *order)
+    first = F.row_number().over(v) == 1
+    effective = (F.when(F.col("_src") == 0, F.col("_seed_eff"))
+                 .when(first, F.lit(FIRST_EFFECTIVE)).otherwise(F.col(change_date)))
+    extended = (opened.withColumn("effective_date", effective)
+                .withColumn("expiry_date", F.lead(change_date).over(v))
+                .withColumn("is_current", F.col("expiry_date").isNull())
+                .withColumn(surrogate, F.coalesce(F.col("_seed_key"), make_key(F.col(key), F.col("effective_date")))))
+    return prev.where(~F.col("is_current")).unionByName(extended.select(*prev.columns))

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.rules import dmean, full_name, spend_tier, whole_minutes
-from basketflow.operators.history import scd2_history, valid_on
+from basketflow.operators.history import extend_history, scd2_history, valid_on
 from basketflow.session import output_dir, run_concurrently
-from basketflow.sources.outputs import write_run
+from basketflow.sources.outputs import latest_run, read_latest, write_run
 from basketflow.sources.extracts import Extracts
 
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -70,35 +70,85 @@ def _key(*cols: str) -> Column:
     return stable_key(*[F.col(c) for c in cols])
 
 
-def dim_customer(customers_raw: DataFrame, orders: DataFrame) -> DataFrame:
-    """Versioned customers; the segment is the tier of all-time spend."""
-    tracked = ["first_name", "last_name", "email", "phone", "city", "state", "zip_code", "is_active"]
+CUSTOMER_TRACKED = ["first_name", "last_name", "email", "phone", "city", "state", "zip_code", "is_active"]
+PRODUCT_TRACKED = ["product_name", "category_name", "price", "unit", "is_active"]
+PERSONNEL_TRACKED = ["full_name", "vehicle_type", "rating", "total_deliveries", "status"]
+LINEAGE = ["extract_date", "line_no"]
+
+
+def customer_version_rows(customers_raw: DataFrame) -> DataFrame:
+    """Customer extract rows in the dimension's shape, file order kept."""
+    return customers_raw.select("customer_id", "first_name", "last_name",
+                                full_name("first_name", "last_name").alias("full_name"), "email", "phone", "city",
+                                "state", "zip_code", "registration_date", "is_active", *LINEAGE)
+
+
+def product_version_rows(products_raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product extract rows with the current category name, file order kept."""
+    cats = F.broadcast(categories.select("category_id", "category_name"))
+    return products_raw.join(cats, "category_id", "left").select(
+        "product_id", "product_name", "category_name", "price", "unit", "is_active", *LINEAGE)
+
+
+def personnel_version_rows(personnel_raw: DataFrame) -> DataFrame:
+    """Courier extract rows in the dimension's shape, file order kept."""
+    return personnel_raw.select("personnel_id", full_name("first_name", "last_name").alias("full_name"),
+                                "vehicle_type", "rating", "total_deliveries", "status",
+                                F.to_date("hired_date").alias("hired_date"), *LINEAGE)
+
+
+def _with_segment(versions: DataFrame, orders: DataFrame) -> DataFrame:
     spend = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("final_amount").alias("_spend"))
-    hist = scd2_history(customers_raw, "customer_id", tracked)
-    return (hist.join(spend, "customer_id", "left")
-            .select(_key("customer_id", "effective_date").alias("customer_key"), "customer_id", "first_name",
-                    "last_name", full_name("first_name", "last_name").alias("full_name"), "email", "phone", "city",
+    return (versions.join(spend, "customer_id", "left")
+            .select("customer_key", "customer_id", "first_name", "last_name", "full_name", "email", "phone", "city",
                     "state", "zip_code", "registration_date", spend_tier("_spend").alias("customer_segment"),
                     "is_active", "effective_date", "expiry_date", "is_current"))
 
 
+def dim_customer(customers_raw: DataFrame, orders: DataFrame) -> DataFrame:
+    """Versioned customers; the segment is the tier of all-time spend."""
+    hist = scd2_history(customer_version_rows(customers_raw), "customer_id", CUSTOMER_TRACKED)
+    return _with_segment(hist.withColumn("customer_key", _key("customer_id", "effective_date")), orders)
+
+
 def dim_product(products_raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Versioned products with the current name of their category."""
-    cats = F.broadcast(categories.select("category_id", "category_name"))
-    rows = products_raw.join(cats, "category_id", "left")
-    hist = scd2_history(rows, "product_id", ["product_name", "category_name", "price", "unit", "is_active"])
+    hist = scd2_history(product_version_rows(products_raw, categories), "product_id", PRODUCT_TRACKED)
     return hist.select(_key("product_id", "effective_date").alias("product_key"), "product_id", "product_name",
                        "category_name", "price", "unit", "is_active", "effective_date", "expiry_date", "is_current")
 
 
 def dim_delivery_personnel(personnel_raw: DataFrame) -> DataFrame:
     """Versioned couriers, versioned on name, vehicle, rating, count and status."""
-    rows = personnel_raw.withColumn("full_name", full_name("first_name", "last_name"))
-    hist = scd2_history(rows, "personnel_id", ["full_name", "vehicle_type", "rating", "total_deliveries", "status"])
+    hist = scd2_history(personnel_version_rows(personnel_raw), "personnel_id", PERSONNEL_TRACKED)
     return hist.select(_key("personnel_id", "effective_date").alias("personnel_key"), "personnel_id", "full_name",
-                       "vehicle_type", "rating", "total_deliveries", "status",
-                       F.to_date("hired_date").alias("hired_date"), "effective_date", "expiry_date", "is_current")
+                       "vehicle_type", "rating", "total_deliveries", "status", "hired_date", "effective_date",
+                       "expiry_date", "is_current")
+
+
+def _surrogate(k: Column, effective: Column) -> Column:
+    return stable_key(k, effective)
+
+
+def extend_dim_customer(prev: DataFrame, customers_new: DataFrame, orders: DataFrame) -> DataFrame:
+    """Extend a stored customer dimension with later extract rows only; the
+    segment is recomputed from current spend for every version."""
+    versions = extend_history(prev.drop("customer_segment"), customer_version_rows(customers_new), "customer_id",
+                              CUSTOMER_TRACKED, "customer_key", _surrogate)
+    return _with_segment(versions, orders)
+
+
+def extend_dim_product(prev: DataFrame, products_new: DataFrame, categories: DataFrame) -> DataFrame:
+    """Extend a stored product dimension with later extract rows only."""
+    return extend_history(prev, product_version_rows(products_new, categories), "product_id", PRODUCT_TRACKED,
+                          "product_key", _surrogate)
+
+
+def extend_dim_delivery_personnel(prev: DataFrame, personnel_new: DataFrame) -> DataFrame:
+    """Extend a stored courier dimension with later extract rows only."""
+    return extend_history(prev, personnel_version_rows(personnel_new), "personnel_id", PERSONNEL_TRACKED,
+                          "personnel_key", _surrogate)
 
 
 def _location_key() -> Column:
@@ -274,7 +324,50 @@ class StarSchema:
         }
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+DIM_SOURCES = {"dim_customer": "customers", "dim_product": "products", "dim_delivery_personnel": "delivery_personnel"}
+
+
+def _dimensions(spark: SparkSession, x: Extracts, orders: DataFrame, base: str, incremental: bool) -> dict:
+    """The three versioned dimensions to store: rebuilt from every extract,
+    or, when ``incremental`` and a previous build recorded how far it read,
+    the stored dimensions extended with only the later extract rows."""
+    cats = x.current("categories")
+    full = {
+        "dim_customer": lambda raw: dim_customer(raw, orders),
+        "dim_product": lambda raw: dim_product(raw, cats),
+        "dim_delivery_personnel": dim_delivery_personnel,
+    }
+    extend = {
+        "dim_customer": lambda prev, raw: extend_dim_customer(prev, raw, orders),
+        "dim_product": lambda prev, raw: extend_dim_product(prev, raw, cats),
+        "dim_delivery_personnel": extend_dim_delivery_personnel,
+    }
+    state = {}
+    if incremental and latest_run(spark, f"{base}/_state"):
+        state = {r.table_name: r.through_date for r in read_latest(spark, f"{base}/_state").collect()}
+    out = {}
+    for name, source in DIM_SOURCES.items():
+        raw = x.raw(source)
+        through = state.get(source)
+        if through is not None and latest_run(spark, f"{base}/{name}"):
+            out[name] = extend[name](read_latest(spark, f"{base}/{name}"), raw.where(F.col("extract_date") > through))
+        else:
+            out[name] = full[name](raw)
+    return out
+
+
+def _record_state(spark: SparkSession, x: Extracts, base: str) -> None:
+    """Record, per dimension source, the last extract date the build read."""
+    parts = [x.raw(t).agg(F.max("extract_date").alias("through_date")).select(F.lit(t).alias("table_name"),
+                                                                              "through_date")
+             for t in DIM_SOURCES.values()]
+    state = parts[0]
+    for p in parts[1:]:
+        state = state.unionByName(p)
+    write_run(state, f"{base}/_state")
+
+
+def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremental: bool = False) -> DataFrame:
     """Write every warehouse table under ``out_dir`` and return their row
     counts.
 
@@ -286,7 +379,10 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     partitioned by the month of their date key.  The four summaries are
     computed from the stored facts and dimensions and replace their previous
     snapshots.  Dimensions are rebuilt from the full extract history, so
-    versions and keys carry over from run to run.
+    versions and keys carry over from run to run; with ``incremental`` a
+    later build extends the stored dimensions with only the extract rows
+    newer than the previous build read (same versions and keys, a fraction
+    of the reading).
     """
     base = out_dir.rstrip("/")
     x = Extracts(spark, data_dir)
@@ -300,13 +396,13 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
             for name, (df, month) in tables.items()}))
 
     try:
+        dims = _dimensions(spark, x, orders, base, incremental)
         store_all({
             "dim_date": (dim_date(spark), None),
-            "dim_customer": (dim_customer(x.raw("customers"), orders), None),
-            "dim_product": (dim_product(x.raw("products"), x.current("categories")), None),
-            "dim_delivery_personnel": (dim_delivery_personnel(x.raw("delivery_personnel")), None),
+            **{name: (df, None) for name, df in dims.items()},
             "dim_location": (dim_location(orders, customers), None),
         })
+        _record_state(spark, x, base)
         store_all({
             "fact_orders": (fact_orders(orders, x.current("order_items"), customers, stored["dim_customer"],
                                         stored["dim_product"]), "order_date_key"),

@@ -111,3 +111,16 @@ def test_concurrent_steps_return_by_name_and_raise_failures():
     import pytest
     with pytest.raises(ValueError):
         run_concurrently({"ok": lambda: 1, "bad": boom})
+
+
+def test_incremental_star_schema_keeps_dimensions(spark, sf001):
+    from basketflow.sources.outputs import read_latest
+    out = tempfile.mkdtemp(prefix="star-inc-")
+    first = {r.table_name: r.row_count for r in warehouse.build_star_schema(spark, sf001, out).collect()}
+    dims = {n: sorted(tuple(r) for r in read_latest(spark, f"{out}/{n}").collect())
+            for n in ("dim_customer", "dim_product", "dim_delivery_personnel")}
+    again = {r.table_name: r.row_count
+             for r in warehouse.build_star_schema(spark, sf001, out, incremental=True).collect()}
+    assert again == first
+    for n, rows in dims.items():
+        assert sorted(tuple(r) for r in read_latest(spark, f"{out}/{n}").collect()) == rows

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.plans import warehouse
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, normalize_rows, sort_key
 
 TABLES = {
     "dim_customer": (warehouse.dim_customer_job, warehouse.DIM_CUSTOMER_SQL),
@@ -51,3 +51,33 @@ def test_spread_discounts_add_up(spark, sf001):
     bad = joined.where((F.col("d") != F.coalesce("discount_amount", F.lit(0)))
                        | (F.col("t") != F.coalesce("tax_amount", F.lit(0))))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extending_a_stored_dimension_equals_a_rebuild(spark, folder):
+    """Build from the extracts up to a cut-off date, extend with the later
+    ones, and compare with a build over everything."""
+    import datetime as dt
+    from basketflow.sources.extracts import Extracts
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    x = Extracts(spark, data_dir)
+    cut = dt.date(2025, 9, 30)
+    orders, cats = x.current("customer_orders"), x.current("categories")
+    cases = [
+        (warehouse.dim_customer(x.raw("customers"), orders),
+         lambda raw: warehouse.dim_customer(raw, orders),
+         lambda prev, raw: warehouse.extend_dim_customer(prev, raw, orders), "customers"),
+        (warehouse.dim_product(x.raw("products"), cats),
+         lambda raw: warehouse.dim_product(raw, cats),
+         lambda prev, raw: warehouse.extend_dim_product(prev, raw, cats), "products"),
+        (warehouse.dim_delivery_personnel(x.raw("delivery_personnel")),
+         warehouse.dim_delivery_personnel,
+         warehouse.extend_dim_delivery_personnel, "delivery_personnel"),
+    ]
+    for whole, build, extend, table in cases:
+        raw = x.raw(table)
+        prev = build(raw.where(F.col("extract_date") <= cut))
+        extended = extend(prev, raw.where(F.col("extract_date") > cut))
+        got = sorted(normalize_rows(extended.select(*whole.columns).collect()), key=sort_key)
+        want = sorted(normalize_rows(whole.collect()), key=sort_key)
+        assert got == want, table
