@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.bitmaps import key_bitmap, may_hold
 from basketflow.llm.blocks import compare_in_blocks, component_labels
 from basketflow.llm.components import connected_components
 from basketflow.llm.textgrams import mix, shingle_sets
@@ -108,8 +109,24 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     rows = full.groupBy(*same).agg(F.min("doc_id").alias("row"))
     copies = full.select("doc_id", *same).join(rows, same).where("doc_id != row").select("doc_id", "row")
 
-    entries = (full.groupBy(*same).agg(F.min_by("first", "doc_id").alias("first"), F.min("doc_id").alias("row"))
-               .select("row", "n", F.explode("first").alias("gram")))
+    # Only shingles that two different sets have among their first ones are columns of interest.
+    firsts = full.select(F.explode("first").alias("gram"), F.col("sum_a").bitwiseAND(2**31 - 1).cast("int").alias("set"))
+    met = key_bitmap(firsts.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+                     .where("low != high").select("gram"))
+
+    def to_entries(batches):
+        for batch in batches:
+            lists = batch["first"]
+            grams = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            kept = may_hold(met.value, grams)
+            owner = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(owner) for c in ("row", *same)), pa.array(grams[kept])],
+                                             ["row", *same, "gram"])
+
+    entries = (full.selectExpr("doc_id AS row", *same, "first")
+               .mapInArrow(to_entries, "row long, n long, sum_a long, sum_b long, gram long")
+               .join(rows, ["row", *same], "left_semi").select("row", "n", "gram").distinct().checkpoint())
     columns = entries.groupBy("gram").agg(F.count("*").alias("length"), F.min("row").alias("least")).where("length > 1")
     entries = entries.join(columns, "gram").checkpoint()
 
@@ -121,19 +138,19 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     groups = connected_components(entries.where((F.col("length") > LONG_COLUMN) & (F.col("row") != F.col("least")))
                                   .select("row", "least").distinct())
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).union(groups.select("node")).distinct()
+    wanted = key_bitmap(needed)
+
     def whole_sets(batches):
         for batch in batches:
-            for part in slices(batch):
-                grams = [s.view(np.int64) for s in shingle_sets(part["text"], shingle)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["component"], part["n"], pa.array(grams, pa.list_(pa.int64()))],
-                                                 ["row", "component", "n", "grams"])
+            for part in slices(batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy())))):
+                grams = list(shingle_sets(part["text"], shingle))
+                bounds = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], pa.ListArray.from_arrays(bounds, np.concatenate(grams).view(np.int64))], ["row", "grams"])
 
-    needed = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.lit(None).cast("long"))
-              .union(groups.select("node", "component")).groupBy("node").agg(F.max("component").alias("component")))
-    needed = needed.join(rows.groupBy(F.col("row").alias("node")).agg(F.max("n").alias("n")), "node")
-    whole = (texts.join(needed.hint("shuffle_hash"), F.col("doc_id") == F.col("node"))
-             .select("doc_id", "text", "component", "n")
-             .mapInArrow(whole_sets, "row long, component long, n long, grams array<long>").checkpoint())
+    whole = (texts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
+             .mapInArrow(whole_sets, "row long, grams array<long>"))
 
     one, other = (whole.select(F.col("row").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     linked = (pairs.join(one, "a").join(other, "b")
@@ -150,7 +167,7 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         nodes, labels = np.concatenate([ids[a], ids[b]]), np.concatenate(labels)
         return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != labels]), pa.array(labels[nodes != labels])], ["a", "b"])
 
-    in_groups = compare_in_blocks(whole.where("component IS NOT NULL"), "component", "row", compare, "a long, b long")
+    in_groups = compare_in_blocks(whole.join(groups.withColumnRenamed("node", "row"), "row"), "component", "row", compare, "a long, b long")
     components = connected_components(copies.toDF("a", "b").union(linked).union(in_groups))
     return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
