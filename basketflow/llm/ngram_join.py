@@ -8,17 +8,17 @@ the threshold are computed:
 * A pair at the threshold shares a shingle among the first few of each, in any
   fixed order of shingles.  Frequent shingles come last, so passages that many
   documents share lead to no candidates.
-* Columns of few rows give candidate pairs, of which those outside the bounds
-  of size are dropped and the others counted exactly.
-* Rows that meet in a long column are near-copies of one another.  They are
-  multiplied block by block, each product accumulated over blocks of shingles.
+* Rows that meet in such a column, directly or through others, are one group of
+  candidates.  A group is multiplied block by block, each product accumulated
+  over blocks of shingles, and pairs whose overlap is below the bound that
+  follows from their sizes are discarded.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.bitmaps import key_bitmap, may_hold
@@ -28,7 +28,6 @@ from basketflow.llm.textgrams import mix, shingle_sets
 from basketflow.llm.tokens import slices
 from basketflow.session import checkpoint_dir
 
-LONG_COLUMN = 32
 FREQUENT_KEPT = 1 << 18
 COLUMNS_AT_ONCE = 1 << 12
 
@@ -38,10 +37,6 @@ def needed_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
-def _reaches(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    return shared * 100 >= (a + b - shared) * percent
-
-
 def overlap_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Product of two blocks of the incidence matrix: shared shingles of each pair of sets."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -127,19 +122,9 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     entries = (full.selectExpr("doc_id AS row", *same, "first")
                .mapInArrow(to_entries, "row long, n long, sum_a long, sum_b long, gram long")
                .join(rows, ["row", *same], "left_semi").select("row", "n", "gram").distinct().checkpoint())
-    columns = entries.groupBy("gram").agg(F.count("*").alias("length"), F.min("row").alias("least")).where("length > 1")
-    entries = entries.join(columns, "gram").checkpoint()
-
-    short = entries.where(F.col("length") <= LONG_COLUMN)
-    pairs = (short.select("gram", F.col("row").alias("a"), F.col("n").alias("n_a"))
-             .join(short.select("gram", F.col("row").alias("b"), F.col("n").alias("n_b")), "gram")
-             .where((F.col("a") < F.col("b")) & _reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
-             .select("a", "b").distinct().checkpoint())
-    groups = connected_components(entries.where((F.col("length") > LONG_COLUMN) & (F.col("row") != F.col("least")))
-                                  .select("row", "least").distinct())
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).union(groups.select("node")).distinct()
-    wanted = key_bitmap(needed)
+    columns = entries.groupBy("gram").agg(F.min("row").alias("least"))
+    groups = connected_components(entries.join(columns, "gram").where("row != least").select("row", "least")).checkpoint()
+    wanted = key_bitmap(groups.select("node"))
 
     def whole_sets(batches):
         for batch in batches:
@@ -152,11 +137,6 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     whole = (texts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
              .mapInArrow(whole_sets, "row long, grams array<long>"))
 
-    one, other = (whole.select(F.col("row").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-    linked = (pairs.join(one, "a").join(other, "b")
-              .where(_reaches(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent))
-              .select("a", "b"))
-
     def compare(unit, left, is_same):
         ids = unit["row"].to_numpy()
         grams = [g.values.to_numpy() for g in unit["grams"]]
@@ -168,7 +148,7 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != labels]), pa.array(labels[nodes != labels])], ["a", "b"])
 
     in_groups = compare_in_blocks(whole.join(groups.withColumnRenamed("node", "row"), "row"), "component", "row", compare, "a long, b long")
-    components = connected_components(copies.toDF("a", "b").union(linked).union(in_groups))
+    components = connected_components(copies.toDF("a", "b").union(in_groups))
     return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 

@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 
-from basketflow.llm import ngram_join
 from basketflow.llm.components import connected_components
 from basketflow.llm.embedding_dedup import find_near_vectors
 from basketflow.llm.line_dedup import drop_repeated_lines, within_one_word
@@ -35,10 +34,8 @@ def test_connected_components(spark):
     assert got == {n: c for n, c in want.items() if any(n in p and p[0] != p[1] for p in links)}
 
 
-@pytest.mark.parametrize("long_column", [32, 3])
-def test_ngram_join(spark, monkeypatch, long_column):
-    """Near copies with changed words; a low ``LONG_COLUMN`` sends them through the block product."""
-    monkeypatch.setattr(ngram_join, "LONG_COLUMN", long_column)
+def test_ngram_join(spark):
+    """Near copies with changed words."""
     random.seed(2)
     words = [f"w{i}" for i in range(400)]
     base = random.choices(words, k=120)
