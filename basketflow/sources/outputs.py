@@ -29,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, in any store that Spark reads."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def committed_runs(spark: SparkSession, base: str) -> list[str]:
     """Paths of the committed runs under ``base``, oldest first."""
     fs, jpath = _fs(spark, base)
