@@ -71,9 +71,9 @@ def test_empty_table(spark, docs):
 
 
 def test_counts(docs, library):
-    for row, text in zip(count_tokens(docs).collect(), [r.text for r in docs.collect()]):
-        assert (row.n_bytes, row.n_tokens) == (len((text or "").encode()), len(library(text)))
-        assert row.over_limit == (row.n_tokens > 1024)
+    got = [tuple(r) for r in count_tokens(docs).collect()]
+    want = [(r.doc_id, len((r.text or "").encode()), len(library(r.text)), len(library(r.text)) > 1024) for r in docs.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_packing_keeps_every_id_once_without_padding(docs, library):
