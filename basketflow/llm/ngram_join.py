@@ -8,8 +8,11 @@ the threshold are computed:
 * A pair at the threshold shares a shingle among the first few of each, in any
   fixed order of shingles.  Frequent shingles come last, so passages that many
   documents share lead to no candidates.
-* Columns of few rows give candidate pairs, of which those outside the bounds
-  of size are dropped and the others counted exactly.
+* Columns of few rows give candidate pairs.  Those outside the bounds of size
+  are dropped: the columns are dealt into parts, and two rows share at most
+  the smaller of their sizes in each part.  The others are counted exactly,
+  every row with its first partner before all others, and pairs that are
+  connected by then are left out.
 * Rows that meet in a long column are near-copies of one another.  They are
   multiplied block by block, each product accumulated over blocks of shingles.
 """
@@ -31,6 +34,7 @@ from basketflow.session import checkpoint_dir
 LONG_COLUMN = 32
 FREQUENT_KEPT = 1 << 18
 COLUMNS_AT_ONCE = 1 << 12
+PARTS = 64
 
 
 def needed_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -91,19 +95,21 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         known, times = ranking.value
         for batch in batches:
             for part in slices(batch):
-                sizes, sums, firsts = [], [], []
+                sizes, sums, parts, firsts = [], [], [], []
                 for grams in shingle_sets(part["text"], shingle):
                     place = np.searchsorted(known, grams)
                     rarity = np.where(known[place] == grams, times[place], 0)
                     length = len(grams) - needed_overlap(len(grams), percent) + 1 if len(grams) else 0
                     sizes.append(len(grams))
                     sums.append((int(mix(grams).sum(dtype=np.uint64).view(np.int64)), int(mix(~grams).sum(dtype=np.uint64).view(np.int64))))
+                    parts.append(np.bincount((mix(grams) >> np.uint64(58)).astype(np.int64), minlength=PARTS).astype(np.int32))
                     firsts.append(grams[np.lexsort((grams, rarity))[:length]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(sizes, pa.int64()), *(pa.array(s, pa.int64()) for s in zip(*sums)),
-                     pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "sum_a", "sum_b", "first"])
+                     pa.array(parts, pa.list_(pa.int32())), pa.array(firsts, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "sum_a", "sum_b", "parts", "first"])
 
-    sets = texts.mapInArrow(to_sets, "doc_id long, n long, sum_a long, sum_b long, first array<long>").checkpoint()
+    sets = texts.mapInArrow(to_sets, "doc_id long, n long, sum_a long, sum_b long, parts array<int>, first array<long>").checkpoint()
     same = ["n", "sum_a", "sum_b"]
     full = sets.where("doc_id IS NOT NULL AND n > 0")
     rows = full.groupBy(*same).agg(F.min("doc_id").alias("row"))
@@ -138,24 +144,32 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     groups = connected_components(entries.where((F.col("length") > LONG_COLUMN) & (F.col("row") != F.col("least")))
                                   .select("row", "least").distinct())
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).union(groups.select("node")).distinct()
-    wanted = key_bitmap(needed)
+    of_a, of_b = (full.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"parts_{x}")) for x in "ab")
+    at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    pairs = (pairs.join(of_a, "a").join(of_b, "b").where(_reaches(at_most, F.col("n_a"), F.col("n_b"), percent))
+             .select("a", "b").distinct().checkpoint())
 
-    def whole_sets(batches):
-        for batch in batches:
-            for part in slices(batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy())))):
-                grams = list(shingle_sets(part["text"], shingle))
-                bounds = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["row"], pa.ListArray.from_arrays(bounds, np.concatenate(grams).view(np.int64))], ["row", "grams"])
+    def whole_sets(rows: DataFrame) -> DataFrame:
+        """Shingles of the documents that ``rows`` names, and of a few others."""
+        wanted = key_bitmap(rows)
+
+        def to_grams(batches):
+            for batch in batches:
+                for part in slices(batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy())))):
+                    grams = list(shingle_sets(part["text"], shingle))
+                    bounds = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["row"], pa.ListArray.from_arrays(bounds, np.concatenate(grams).view(np.int64))], ["row", "grams"])
 
-    whole = (texts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
-             .mapInArrow(whole_sets, "row long, grams array<long>"))
+        return (texts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
+                .mapInArrow(to_grams, "row long, grams array<long>"))
 
-    one, other = (whole.select(F.col("row").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-    linked = (pairs.join(one, "a").join(other, "b")
-              .where(_reaches(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent))
-              .select("a", "b"))
+    def linked(some: DataFrame) -> DataFrame:
+        """The pairs whose shared shingles, counted exactly, reach the threshold."""
+        one, other = (whole_sets(some.select(x)).select(F.col("row").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
+        return (some.join(one, "a").join(other, "b")
+                .where(_reaches(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent))
+                .select("a", "b").distinct().checkpoint())
 
     def compare(unit, left, is_same):
         ids = unit["row"].to_numpy()
@@ -167,8 +181,15 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         nodes, labels = np.concatenate([ids[a], ids[b]]), np.concatenate(labels)
         return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != labels]), pa.array(labels[nodes != labels])], ["a", "b"])
 
-    in_groups = compare_in_blocks(whole.join(groups.withColumnRenamed("node", "row"), "row"), "component", "row", compare, "a long, b long")
-    components = connected_components(copies.toDF("a", "b").union(linked).union(in_groups))
+    in_groups = compare_in_blocks(whole_sets(groups.select("node")).join(groups.withColumnRenamed("node", "row"), "row"),
+                                  "component", "row", compare, "a long, b long").checkpoint()
+    firsts_met = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = copies.toDF("a", "b").union(in_groups).union(linked(firsts_met))
+    known = connected_components(links).checkpoint()
+    label_a, label_b = (known.select(F.col("node").alias(x), F.col("component").alias(f"label_{x}")) for x in "ab")
+    apart = (pairs.join(firsts_met, ["a", "b"], "left_anti").join(label_a, "a", "left").join(label_b, "b", "left")
+             .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b").checkpoint())
+    components = connected_components(known.toDF("a", "b").union(linked(apart)))
     return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
