@@ -287,9 +287,10 @@ FACT_DATE_KEYS = {"fact_orders": "order_date_key", "fact_deliveries": "delivery_
 def store_table(spark: SparkSession, df: DataFrame, base: str, month_of: str | None = None) -> DataFrame:
     """Write a warehouse table as a new run under ``base`` (superseding the
     previous one) and return the stored table.  Facts are partitioned by the
-    month (yyyymm) of their date key so month filters prune whole folders."""
+    month (yyyymm) of their date key so month filters prune whole folders; a
+    large month is split over several tasks and files."""
     if month_of:
-        monthly = df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int")).repartition("month_key")
+        monthly = df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int")).hint("rebalance", "month_key")
         return spark.read.parquet(write_run(monthly, base, partition_by=["month_key"])).drop("month_key")
     return spark.read.parquet(write_run(df, base))
 

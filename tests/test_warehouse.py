@@ -81,3 +81,16 @@ def test_extending_a_stored_dimension_equals_a_rebuild(spark, folder):
         got = sorted(normalize_rows(extended.select(*whole.columns).collect()), key=sort_key)
         want = sorted(normalize_rows(whole.collect()), key=sort_key)
         assert got == want, table
+
+
+def test_a_large_month_is_stored_in_several_files(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200kb")
+    try:
+        facts = spark.range(0, 400_000, 1, 8).selectExpr("id", "20250301 AS order_date_key", "xxhash64(id) AS amount")
+        stored = warehouse.store_table(spark, facts, str(tmp_path / "facts"), "order_date_key")
+        assert stored.count() == 400_000
+        assert len(stored.inputFiles()) > 1
+    finally:
+        spark.conf.set(size, before)
