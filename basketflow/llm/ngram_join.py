@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,11 @@ def overlap_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     return total.astype(np.int64)
 
 
+def packed_set(text: pa.Scalar, shingle: int) -> np.ndarray:
+    """Shingle set of one compressed text."""
+    return next(shingle_sets(pa.array([zstandard.decompress(text.as_buffer())]), shingle))
+
+
 def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (smallest id reachable by links) of every row.
@@ -149,31 +155,37 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     pairs = (pairs.join(of_a, "a").join(of_b, "b").where(_reaches(at_most, F.col("n_a"), F.col("n_b"), percent))
              .select("a", "b").distinct().checkpoint())
 
-    def whole_sets(rows: DataFrame) -> DataFrame:
-        """Shingles of the documents that ``rows`` names, and of a few others."""
+    def packed_texts(rows: DataFrame) -> DataFrame:
+        """Compressed texts, smaller than their shingles, of the documents that ``rows`` names and of a few others."""
         wanted = key_bitmap(rows)
 
-        def to_grams(batches):
+        def pack(batches):
+            compressor = zstandard.ZstdCompressor()
             for batch in batches:
-                for part in slices(batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy())))):
-                    grams = list(shingle_sets(part["text"], shingle))
-                    bounds = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [part["row"], pa.ListArray.from_arrays(bounds, np.concatenate(grams).view(np.int64))], ["row", "grams"])
+                held = batch.filter(pa.array(may_hold(wanted.value, batch["row"].to_numpy())))
+                packed = [compressor.compress(text.as_buffer()) for text in held["text"]]
+                yield pa.RecordBatch.from_arrays([held["row"], pa.array(packed, pa.binary())], ["row", "packed"])
 
-        return (texts.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
-                .mapInArrow(to_grams, "row long, grams array<long>"))
+        return (texts.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").alias("row"), "text")
+                .mapInArrow(pack, "row long, packed binary"))
+
+    def count_pairs(batches):
+        for batch in batches:
+            linked = []
+            for pair in zip(batch["packed_a"], batch["packed_b"]):
+                one, other = (packed_set(text, shingle) for text in pair)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(shared > 0 and shared * 100 >= (len(one) + len(other) - shared) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def linked(some: DataFrame) -> DataFrame:
         """The pairs whose shared shingles, counted exactly, reach the threshold."""
-        one, other = (whole_sets(some.select(x)).select(F.col("row").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        return (some.join(one, "a").join(other, "b")
-                .where(_reaches(F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a"), F.size("grams_b"), percent))
-                .select("a", "b").distinct().checkpoint())
+        one, other = (packed_texts(some.select(x)).toDF(x, f"packed_{x}") for x in "ab")
+        return some.join(other, "b").join(one, "a").mapInArrow(count_pairs, "a long, b long").distinct().checkpoint()
 
     def compare(unit, left, is_same):
         ids = unit["row"].to_numpy()
-        grams = [g.values.to_numpy() for g in unit["grams"]]
+        grams = [packed_set(text, shingle) for text in unit["packed"]]
         a, b = (np.arange(len(ids)),) * 2 if is_same else (np.flatnonzero(left), np.flatnonzero(~left))
         shared, sizes = overlap_counts(grams, a, b), np.array([len(g) for g in grams])
         links = shared * 100 >= (sizes[a][:, None] + sizes[b] - shared) * percent
@@ -181,7 +193,7 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         nodes, labels = np.concatenate([ids[a], ids[b]]), np.concatenate(labels)
         return pa.RecordBatch.from_arrays([pa.array(nodes[nodes != labels]), pa.array(labels[nodes != labels])], ["a", "b"])
 
-    in_groups = compare_in_blocks(whole_sets(groups.select("node")).join(groups.withColumnRenamed("node", "row"), "row"),
+    in_groups = compare_in_blocks(packed_texts(groups.select("node")).join(groups.withColumnRenamed("node", "row"), "row"),
                                   "component", "row", compare, "a long, b long").checkpoint()
     firsts_met = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = copies.toDF("a", "b").union(in_groups).union(linked(firsts_met))
