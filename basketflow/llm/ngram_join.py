@@ -33,7 +33,8 @@ from basketflow.llm.tokens import slices
 from basketflow.session import checkpoint_dir
 
 LONG_COLUMN = 32
-FREQUENT_KEPT = 1 << 18
+FREQUENCY_SLOTS = 1 << 22
+COUNTED_AT_ONCE = 1 << 22
 COLUMNS_AT_ONCE = 1 << 12
 PARTS = 64
 
@@ -83,28 +84,37 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
 
+    def repeated(grams):
+        found, times = np.unique(np.concatenate(grams), return_counts=True)
+        often = times > 1
+        slots = (found[often] & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[often])], ["slot", "n"])
+
     def frequent(batches):
+        held, size = [], 0
         for batch in batches:
             for part in slices(batch):
-                grams, times = np.unique(np.concatenate(list(shingle_sets(part["text"], shingle))), return_counts=True)
-                often = times > 2
-                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(times[often])], ["gram", "n"])
-
-    # Only an order of shingles: any list gives the same links, this one fewer candidates.
-    often = (texts.select("text").mapInArrow(frequent, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(FREQUENT_KEPT).toPandas())
-    known = np.append(often["gram"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
-    order = np.argsort(known)
-    ranking = spark.sparkContext.broadcast((known[order], np.append(often["n"].to_numpy(np.int64), 0)[order]))
+                held += shingle_sets(part["text"], shingle)
+                size += sum(len(grams) for grams in held[-part.num_rows:])
+                if size >= COUNTED_AT_ONCE:
+                    yield repeated(held)
+                    held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    # Only an order of shingles: any gives the same links, this one few candidates.  Shingles
+    # that share a slot count as one, so the table keeps its size however many there are.
+    often = texts.select("text").mapInArrow(frequent, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
+    frequency[often["slot"].to_numpy()] = often["n"].to_numpy()
+    ranking = spark.sparkContext.broadcast(np.minimum(frequency, 2**31 - 1).astype(np.int32))
 
     def to_sets(batches):
-        known, times = ranking.value
         for batch in batches:
             for part in slices(batch):
                 sizes, sums, parts, firsts = [], [], [], []
                 for grams in shingle_sets(part["text"], shingle):
-                    place = np.searchsorted(known, grams)
-                    rarity = np.where(known[place] == grams, times[place], 0)
+                    rarity = ranking.value[grams & np.uint64(FREQUENCY_SLOTS - 1)]
                     length = len(grams) - needed_overlap(len(grams), percent) + 1 if len(grams) else 0
                     sizes.append(len(grams))
                     sums.append((int(mix(grams).sum(dtype=np.uint64).view(np.int64)), int(mix(~grams).sum(dtype=np.uint64).view(np.int64))))
