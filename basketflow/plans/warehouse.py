@@ -59,9 +59,10 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 def stable_key(*parts: Column) -> Column:
     """A 60-bit surrogate key from the first 15 hex digits of the MD5 of the
-    parts joined by '|', each part marked present or NULL.  Deterministic
+    parts joined by '|', each with its length before it and NULL as '-', so that
+    no two lists of parts give the same text.  Deterministic
     across runs and engines (any SQL engine with md5 can recompute it)."""
-    text = F.concat_ws("|", *[F.concat(F.when(p.isNull(), "0").otherwise("1"), F.coalesce(p.cast("string"), F.lit("")))
+    text = F.concat_ws("|", *[F.coalesce(F.concat(F.length(p.cast("string")), F.lit(":"), p.cast("string")), F.lit("-"))
                               for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
@@ -495,8 +496,7 @@ def build_star_schema_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 # What the warehouse tables hold, stated in DuckDB SQL over the raw tables. ----
 
 def _key_sql(*parts: str) -> str:
-    text = " || '|' || ".join(f"(CASE WHEN {p} IS NULL THEN '0' ELSE '1' END || coalesce(CAST({p} AS VARCHAR), ''))"
-                              for p in parts)
+    text = " || '|' || ".join(f"coalesce(length(CAST({p} AS VARCHAR)) || ':' || CAST({p} AS VARCHAR), '-')" for p in parts)
     return f"CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)"
 
 

@@ -94,3 +94,10 @@ def test_a_large_month_is_stored_in_several_files(spark, tmp_path):
         assert len(stored.inputFiles()) > 1
     finally:
         spark.conf.set(size, before)
+
+
+def test_keys_of_different_places_differ(spark):
+    places = spark.createDataFrame([("x", "y|0", None), ("x|1y", None, None), ("x", None, "y|0"), ("x", "", None), ("x", None, "")],
+                                   "city string, state string, zip string")
+    keys = places.select(warehouse.stable_key(F.col("city"), F.col("state"), F.col("zip")).alias("key"))
+    assert keys.distinct().count() == places.count()
