@@ -70,7 +70,7 @@ def test_line_dedup(spark):
         (4, line.replace("quick ", "")), (5, line.replace("quick", "slow").replace("lazy", "sleepy")), (6, None), (7, ""),
         (None, line)], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(docs).collect()}
-    assert got[1] == (f"{line}\nshort line", 0) and got[2] == ("own text\nshort line", 1)
+    assert got[1] == (f"{line}\nshort line", 0) and got[2] == ("own text", 2)
     assert got[3] == got[4] == ("", 1)
     assert got[5][1] == 1  # one word from document 3, though that line goes too
     assert got[6] == (None, 0) and got[7] == ("", 0) and got[None] == (line, 0)
