@@ -63,3 +63,11 @@ def test_pipeline_packs_what_its_stages_keep(spark, sf001):
     pieces = corpus_pipeline.run(spark, sf001)
     assert 0 < pieces.select("doc_id").distinct().count() < 1000
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_exact_copies_leave_the_pipeline_whole(spark):
+    text = "A first line that has more than five words.\n\nHaanth.\n \nAll rights reserved.\n"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text}One more line."), (4, "\n\n")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_lines(spark, docs.withColumn("n_chars", F.length("text")), "")
+    got = {r.doc_id: (r.text, r.n_chars) for r in kept.collect()}
+    assert got == {1: (text, len(text)), 3: ("\n \nOne more line.", 17), 4: ("\n\n", 2)}
