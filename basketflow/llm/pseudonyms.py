@@ -19,20 +19,28 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
-NAMED_SECRET = (r"(?i:(?<![a-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*[\"']?)"
-                r"(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{12,}")
+KEY_NAME = r"(?i:(?<![a-z])(?:token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)"
+PASSWORD_NAME = r"(?i:(?<![a-z])(?:password|passwd)[\"']?\s*[=:]\s*[\"']?)"
+NAMED_SECRET = (rf"{KEY_NAME}(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{{12,}}"
+                rf"|{PASSWORD_NAME}[^\s\"'<>]{{3,}}[^\s\"'<>.,;)\]}}]")
 BARE_SECRET = r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|[0-9a-fA-F]{32,})(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 ISO_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
-DAY_FIRST = r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])"
+SLASH_DATE = r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
-         r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])")
-CARD = r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
-ANY = "|".join([EMAIL, NAMED_SECRET, BARE_SECRET, ADDRESS, ISO_DATE, DAY_FIRST, SOCIAL, PHONE, CARD])
+CARD = r"(?<!\w)(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
+#: A plus sign and 8 to 15 digits in any grouping, up to a date, address or card that follows; national numbers have 3, 3 and 4.
+PHONE = (r"(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3} ?\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
+         rf"|\+\d(?:(?! (?:{ISO_DATE}|{SLASH_DATE}|{ADDRESS}|\d{{4}}(?:[ -]?\d{{4}}){{3}}))[ .()/-]{{0,3}}\d){{7,14}}(?!\w)"
+         r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])|(?<![\w.])\d{3}\.\d{3}\.\d{4}(?!\w|\.\d)")
+#: Country codes have one digit, or two from the list, or three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+ANY = "|".join([EMAIL, NAMED_SECRET, BARE_SECRET, ADDRESS, ISO_DATE, SLASH_DATE, SOCIAL, PHONE, CARD])
 
 FIRST_DAY = "1900-01-01"
 DAYS = (142, 517)  # 1900-01-01 to 2100-12-31 has 142 * 517 days
+LATE_DAYS = (10, 4447)  # of which 10 * 4447 are the 13th of a month or later
+MONTHS = 2412
 
 
 def _number(text: Column) -> Column:
@@ -96,7 +104,7 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str) -> Column:
-    country = F.regexp_extract(text, r"^(\+\d+)?", 0)
+    country = F.regexp_extract(text, COUNTRY, 0)
     rest = F.substr(text, F.length(country) + 1)
     return F.concat(country, _filled(rest, permuted_digits(_digits(rest), key, "phone")))
 
@@ -121,6 +129,26 @@ def _date(text: Column, pattern: str, key: str) -> Column:
     return _once(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")), replaced)
 
 
+def _month_first(text: Column, key: str) -> Column:
+    """Dates as MM/dd/yyyy from the 13th of a month on.  Earlier days read as day first; keeping to
+    the later ones, no date gets a pseudonym that another one has."""
+    first = F.lit(FIRST_DAY).cast("date")
+    date = F.regexp_replace(text, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2").try_cast("date")
+    late_before = lambda month: F.datediff(F.add_months(first, month), first) - month * 12
+
+    def shown(late: Column) -> Column:
+        guess = F.floor(late * MONTHS / (LATE_DAYS[0] * LATE_DAYS[1])).cast("int")
+        month = F.filter(F.array(guess + 1, guess, guess - 1), lambda m: late_before(m) <= late)[0]
+        return F.date_format(F.date_add(first, (late + (month + 1) * 12).cast("int")), "MM/dd/yyyy")
+
+    def replaced(late: Column) -> Column:
+        new = feistel(F.floor(late / LATE_DAYS[1]), F.pmod(late, F.lit(LATE_DAYS[1])), *LATE_DAYS, key, "month first")
+        other = _once(_once(new, lambda n: n["a"] * LATE_DAYS[1] + n["b"]), shown)
+        return F.when(F.year(date).between(1900, 2100) & (F.dayofmonth(date) > 12), other).otherwise(text)
+
+    return _once(F.datediff(date, first) - ((F.year(date) - 1900) * 12 + F.month(date)) * 12, replaced)
+
+
 def _social(text: Column, key: str) -> Column:
     """Areas 001 to 899 without 666, groups 01 to 99, serials 0001 to 9999."""
     def replaced(p: Column) -> Column:
@@ -141,7 +169,7 @@ def _email(text: Column, key: str) -> Column:
 
 
 def _secret(text: Column, key: str) -> Column:
-    secret = F.regexp_extract(text, r"[A-Za-z0-9+/_-]+$", 0)
+    secret = F.regexp_replace(text, f"^(?:{KEY_NAME}|{PASSWORD_NAME})", "")
     start = F.when(secret.startswith("AKIA"), F.lit("AKIA")).otherwise(F.lit(""))
     length = F.length(secret) - F.length(start)
     new = F.substr(F.repeat(_digest(key, secret), F.ceil(length / 64).cast("int")), F.lit(1), length)
@@ -153,7 +181,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``; what fails its validation stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(whole(EMAIL), _email(value, key)).when(whole(ADDRESS), _address(value, key))
-            .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key)).when(whole(DAY_FIRST), _date(value, "dd/MM/yyyy", key))
+            .when(whole(ISO_DATE), _date(value, "yyyy-MM-dd", key))
+            .when(value.rlike(r"^\d{2}/(?:1[3-9]|[23]\d)/\d{4}$"), _month_first(value, key)).when(whole(SLASH_DATE), _date(value, "dd/MM/yyyy", key))
             .when(whole(SOCIAL), _social(value, key)).when(whole(PHONE), _phone(value, key)).when(whole(CARD), _card(value, key))
             .otherwise(_secret(value, key)))
 
@@ -166,7 +195,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     A null text stays null; equal rows stay equal.
     """
     text = F.col(text_column)
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    found = F.when(text.rlike("[0-9@]|(?i:passw)"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     names = [c for c in docs.columns if c != "n_replaced"]
     marked = docs.select(*names, F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new"))).alias("_found"))
     gaps = F.split(text, ANY, -1)

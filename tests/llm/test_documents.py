@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymise(df, "other").where("doc_id = 1").first().text != got[1][0]
 
 
+@pytest.mark.parametrize("value, shape", [
+    ("+91 98765 43210", r"\+91 \d{5} \d{5}"), ("+33 6 12 34 56 78", r"\+33 \d \d\d \d\d \d\d \d\d"), ("+919876543210", r"\+91\d{10}"),
+    ("555.123.4567", r"\d{3}\.\d{3}\.\d{4}"), ("3782 822463 10005", r"\d{4} \d{6} \d{5}"), ("12/31/2024", r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}"),
+    ("password: hunter2", "password: [0-9a-f]{7}"), ("Password=open,Sesame!", "Password=[0-9a-f]{12}"), ('"password": "swordfish"', '"password": "[0-9a-f]{9}"')])
+def test_pseudonyms_of_other_forms(spark, value, shape):
+    """All personal data here is made up for the test."""
+    df = spark.createDataFrame([(f"See {value} 2024-05-06.",)], "text string")
+    got = pseudonymise(df, "key").first()
+    assert re.fullmatch(rf"See {shape} \d{{4}}-\d\d-\d\d\.", got.text) and value not in got.text and "2024-05-06" not in got.text
+    assert got.n_replaced == 2
+
+
+def test_month_first_dates_stay_apart(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1900-01-01', DATE'2100-12-31')) AS day").where("day(day) > 12")
+    new = pseudonymise(days.select(F.date_format("day", "MM/dd/yyyy").alias("text")), "key")
+    assert {r.text for r in new.collect()} == {r.day.strftime("%m/%d/%Y") for r in days.collect()}
+
+
 def test_permutations_have_an_inverse(spark):
     n = DAYS[0] * DAYS[1]
     days = spark.range(n).select(feistel(F.floor(F.col("id") / DAYS[1]), F.col("id") % DAYS[1], *DAYS, "key", "date"))
