@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.textgrams import text_bytes, word_hashes
@@ -115,6 +115,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
     scores.  Ids labelled both ways are not learned from either.  Null and
     empty texts are scored; a row without an id counts as not held out.
     """
+    return _scored(docs, labels, keep_from, id_column, text_column).drop("text_hash")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM,
+            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``score_quality`` and, to tell rows without an id apart, the hash of their texts."""
     checkpoint_dir(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -123,11 +129,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
             for part in slices(batch):
                 values = text_statistics(part["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(list(values), pa.list_(pa.float64()))], ["doc_id", "statistics"])
+                    [part["doc_id"], part["text_hash"], pa.array(list(values), pa.list_(pa.float64()))], ["doc_id", "text_hash", "statistics"])
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    rows = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-            .mapInArrow(measure, f"doc_id {kind}, statistics array<double>")
+    rows = (docs.select(F.col(id_column).alias("doc_id"), _hash_without_id(id_column, text_column).alias("text_hash"), F.col(text_column).alias("text"))
+            .mapInArrow(measure, f"doc_id {kind}, text_hash long, statistics array<double>")
             .withColumn("held_out", held_out).checkpoint())
     known = (labels.select(F.col(id_column).alias("doc_id"), "quality").where("quality IN (0, 1)")
              .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("_other"))
@@ -139,17 +145,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
             if batch.num_rows:
                 score = model.score(np.stack(batch["statistics"].to_numpy(zero_copy_only=False)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["held_out"], pa.array(score), pa.array((score >= keep_from).astype(np.int32))],
-                    ["doc_id", "held_out", "score", "predicted"])
+                    [batch["doc_id"], batch["text_hash"], batch["held_out"], pa.array(score), pa.array((score >= keep_from).astype(np.int32))],
+                    ["doc_id", "text_hash", "held_out", "score", "predicted"])
+
+    return rows.mapInArrow(judge, f"doc_id {kind}, text_hash long, held_out boolean, score double, predicted int")
+
 
-    return rows.mapInArrow(judge, f"doc_id {kind}, held_out boolean, score double, predicted int")
+def _hash_without_id(id_column: str, text_column: str) -> Column:
+    return F.when(F.col(id_column).isNull(), F.xxhash64(text_column))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that are predicted to be good; of rows that repeat an id, all or none."""
-    id_column = options.get("id_column", "doc_id")
-    bad = (score_quality(docs, labels, **options).where("predicted = 0").select(F.col("doc_id").alias("_bad")).distinct())
-    return docs.join(bad, docs[id_column] == F.col("_bad"), "left_anti")
+    """The rows of ``docs`` that are predicted to be good; of rows that repeat an id, all or none.
+    Rows without an id are judged by their own text."""
+    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
+    bad = (_scored(docs, labels, **options).where("predicted = 0")
+           .select(F.col("doc_id").alias("_bad"), F.col("text_hash").alias("_hash")).distinct())
+    same = docs[id_column].eqNullSafe(F.col("_bad")) & _hash_without_id(id_column, text_column).eqNullSafe(F.col("_hash"))
+    return docs.join(bad, same, "left_anti")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

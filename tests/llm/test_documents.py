@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketflow.llm.mixing import mix_documents, plan_mix
 from basketflow.llm.pseudonyms import DAYS, check_sum, feistel, permuted_digits, pseudonymise
-from basketflow.llm.quality import score_quality
+from basketflow.llm.quality import keep_good_documents, score_quality
 
 
 def test_pseudonyms_keep_format_and_links(spark):
@@ -64,6 +64,16 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert score_quality(odd.union(docs.select("doc_id", "text")), labels).where("score IS NULL OR isnan(score)").count() == 0
 
 
+def test_documents_without_id_are_judged_by_their_text(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    docs = docs.select("doc_id", "text")
+    nameless = docs.where("doc_id % 3 = 0").select(F.lit(None).cast("long").alias("doc_id"), "text")
+    both = docs.where("doc_id % 3 != 0").union(nameless)
+    want = score_quality(both, labels).where("predicted = 1").groupBy(F.col("doc_id").isNull()).count().collect()
+    got = keep_good_documents(both, labels).groupBy(F.col("doc_id").isNull()).count().collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and dict(map(tuple, got))[True] < nameless.count()
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(3000)] + [(5000, None, "a"), (5001, "x y", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
