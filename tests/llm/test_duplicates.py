@@ -77,6 +77,12 @@ def test_line_dedup(spark):
     assert drop_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_short_lines_have_near_copies(spark):
+    texts = ["Written by the whole team", "Written by the old team", "Written by the whole big team", "by the whole team", "Read by the whole team now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_dropped = 1").collect()} == {1, 2}
+
+
 def test_within_one_word():
     assert within_one_word("a b c", "a b c") and within_one_word("a b c", "A x c") and within_one_word("a b c", "a c")
     assert within_one_word("a a b", "a b") and not within_one_word("a b c", "b c a") and not within_one_word("a b c", "a")
