@@ -19,10 +19,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+_LENGTH = np.uint64(0x9E3779B97F4A7C15)
+_PRIME = np.uint64(2**61 - 1)
+_BASE = 0x1E3779B97F4A7C15 % (2**61 - 1)
+_BASE_INVERSE = pow(_BASE, -1, 2**61 - 1)
 _SLOTS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
+#: A random value for each byte at each of the first places of a span.
+_PLACES = 64
+_VALUES = np.random.default_rng(20240229).integers(1, 2**63, _PLACES * 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -33,28 +37,78 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime 2^61 - 1."""
+    x = (x & _PRIME) + (x >> np.uint64(61))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo 2^61 - 1 of numbers below it, by halves of 31 bits."""
+    half, low = np.uint64(31), np.uint64(2**31 - 1)
+    a_high, a_low, b_high, b_low = a >> half, a & low, b >> half, b & low
+    middle = a_high * b_low + a_low * b_high
+    return _reduced(np.uint64(2) * a_high * b_high + (middle >> np.uint64(30))
+                    + ((middle & np.uint64(2**30 - 1)) << half) + a_low * b_low)
+
+
 def _power(base: int, size: int) -> np.ndarray:
-    """base^0 .. base^(size-1) modulo 2^64, kept for blocks of usual size."""
-    if size <= BLOCK_BYTES + 1 and base in _powers:
-        return _powers[base][:size]
-    factors = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
-    factors[0] = 1
-    table = np.cumprod(factors, dtype=np.uint64)
-    if size <= BLOCK_BYTES + 1:
-        _powers[base] = table
-    return table[:size]
+    """base^0 .. base^(size-1) modulo 2^61 - 1; the longest row made so far is kept."""
+    row = _powers.get(base, np.ones(1, np.uint64))
+    while len(row) < size:
+        step = np.uint64(pow(base, len(row), 2**61 - 1))
+        row = np.concatenate([row, times(row, np.full(len(row), step))])
+    if len(row) <= 2 * BLOCK_BYTES:
+        _powers[base] = row
+    return row[:size]
+
+
+class WordSpans:
+    """Order-dependent keys of any spans of a sequence of word hashes: polynomials
+    modulo a prime, so that texts made of two words in a crafted order differ too."""
 
+    def __init__(self, words: np.ndarray):
+        self.down = _power(_BASE_INVERSE, len(words) + 2)
+        terms = times(_reduced(words), _power(_BASE, len(words)))
+        low = np.cumsum(terms & np.uint64(2**32 - 1), dtype=np.uint64)
+        high = _reduced(np.cumsum(terms >> np.uint64(32), dtype=np.uint64))
+        shifted = _reduced((high >> np.uint64(29)) + ((high & np.uint64(2**29 - 1)) << np.uint64(32)))
+        self.sums = np.concatenate([[np.uint64(0)], _reduced(shifted + _reduced(low))])
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash base and of its inverse, modulo 2^64."""
-    return _power(_BASE, size), _power(_BASE_INVERSE, size)
+    def _key(self, total: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return mix(total + lengths.astype(np.uint64) * _LENGTH).view(np.int64)
+
+    def _between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _reduced(self.sums[ends] + _PRIME - self.sums[starts])
+
+    def keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Key of the words ``starts[i]:ends[i]``."""
+        return self._key(times(self._between(starts, ends), self.down[starts]), ends - starts)
+
+    def keys_without(self, starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Key of the words ``starts[i]:ends[i]`` without the one at ``places[i]``."""
+        before = times(self._between(starts, places), self.down[starts])
+        after = times(self._between(places + 1, ends), self.down[starts + 1])
+        return self._key(_reduced(before + after), ends - starts - 1)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every byte span ``starts[i]:ends[i]``, wherever it lies."""
+    """64-bit hash of every byte span ``starts[i]:ends[i]``, wherever it lies.
+
+    Spans ascend and don't overlap.  Each byte adds a random value for itself
+    and its place in the span; later places multiply the values of the first
+    ones by random odd numbers.
+    """
+    place = np.arange(len(data), dtype=np.int32)
+    first = np.zeros(len(data), np.int32)
+    first[starts] = starts
+    place -= np.maximum.accumulate(first)
+    values = _VALUES[((place & (_PLACES - 1)) << 8) | data]
+    far = np.flatnonzero(place >= _PLACES)
+    values[far] *= mix((place[far] // _PLACES).astype(np.uint64) * _LENGTH) | np.uint64(1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts])
+    np.cumsum(values, dtype=np.uint64, out=sums[1:])
+    return mix(sums[ends] - sums[starts])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,12 +166,6 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), offsets)
 
 
-def sequence_hash(words: np.ndarray) -> np.uint64:
-    """Hash of a whole word sequence, by position."""
-    powers = _power(_BASE, len(words))
-    return mix(np.array([(words * powers).sum(dtype=np.uint64) + np.uint64(len(words))], dtype=np.uint64))[0]
-
-
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text its sorted distinct hashes of ``size``-word shingles; a
     text with fewer words has its whole sequence as one, a text without words none."""
@@ -130,6 +178,6 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         if high - low >= size:
             yield np.unique(grams[low:high - size + 1])
         elif high > low:
-            yield np.array([sequence_hash(words[low:high])], dtype=np.uint64)
+            yield WordSpans(words[low:high]).keys(np.array([0]), np.array([high - low])).view(np.uint64)
         else:
             yield np.zeros(0, dtype=np.uint64)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from basketflow.llm.textgrams import span_hashes, text_bytes
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 UNITS_KEPT = 3_000_000
 SLOTS = 1 << 22
 SLICE_BYTES = 4_000_000
@@ -38,7 +39,7 @@ _STARTS_PRINTED = _PRINTED.copy()
 _STARTS_PRINTED[0xC3:0xF5] = True
 _STARTS_PRINTED[[0xE1, 0xE2, 0xE3]] = False
 
-_encoders: dict[str, "Encoder"] = {}
+_encoders: dict[tuple, "Encoder"] = {}
 
 
 def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -72,20 +73,39 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts as the ``tokenizers`` library does, without added special tokens."""
+    """Encodes texts as the ``tokenizers`` library does, without added special tokens.
 
-    def __init__(self, path: str):
+    Strings of special tokens inside texts become those tokens, the library's
+    default, or with ``plain`` ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
         with open(path, encoding="utf-8") as file:
             self.by_unit = has_byte_units(json.load(file))
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self._forget()
 
+    def pieces(self) -> list[bytes]:
+        """Bytes that each id of a byte-level vocabulary stands for."""
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = sorted(set(range(256)) - set(shown))  # written as the characters from U+0100 on
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        pieces = [b""] * self.size
+        for piece, number in self.tokenizer.get_vocab(with_added_tokens=True).items():
+            known = all(c in byte_of for c in piece)
+            pieces[number] = bytes(byte_of[c] for c in piece) if known else piece.encode()
+        return pieces
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return unit_starts(data, offsets)
+
     def _forget(self) -> None:
         self.known = np.zeros(1, np.uint64)
         self.begin = np.zeros(1, np.int64)
@@ -134,7 +154,7 @@ class Encoder:
         data, offsets = text_bytes(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = unit_starts(data, offsets)
+        starts = self._starts(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes = span_hashes(data, starts, ends)
         units = self._find(hashes)
@@ -151,11 +171,54 @@ class Encoder:
         return ids, total[np.searchsorted(starts, offsets)]
 
 
-def encoder(path: str) -> Encoder:
+class PieceEncoder(Encoder):
+    """Encodes texts as the ``sentencepiece`` library does.
+
+    The library puts a space before a text.  Here texts come with that space,
+    so that both kinds of encoder see the same bytes.  Where no piece holds a
+    space after another character, each word is a unit.
+    """
+
+    def __init__(self, path: str):
+        import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.size = self.model.get_piece_size()
+        spec = sentencepiece_model_pb2.ModelProto()
+        spec.ParseFromString(self.model.serialized_model_proto())
+        text = spec.normalizer_spec
+        inner = any("\u2581" in p.piece.lstrip("\u2581") for p in spec.pieces)
+        self.by_unit = (spec.trainer_spec.model_type == spec.trainer_spec.BPE and text.add_dummy_prefix and not inner
+                        and not text.remove_extra_whitespaces and not text.precompiled_charsmap)
+        self._forget()
+
+    def pieces(self) -> list[bytes]:
+        """Bytes that each piece stands for: U+2581 is a space, <0xHH> a byte."""
+        return [bytes([int(self.model.id_to_piece(i)[3:-1], 16)]) if self.model.is_byte(i)
+                else self.model.id_to_piece(i).replace("\u2581", " ").encode() for i in range(self.size)]
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        starts[offsets] = True
+        return np.flatnonzero(starts[:-1])
+
+    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        flat, lengths = array("I"), []
+        for start in range(0, len(texts), 10_000):
+            for ids in self.model.encode([t[1:] for t in texts[start:start + 10_000]], num_threads=1):
+                ids = ids or [self.model.piece_to_id("\u2581")]  # the library puts no space before an empty text
+                flat.extend(ids)
+                lengths.append(len(ids))
+        return np.frombuffer(flat, dtype=np.uint32) if flat else np.zeros(0, np.uint32), np.array(lengths, np.int64)
+
+
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for ``path``, made once per process."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = PieceEncoder(path) if path.endswith(".model") else Encoder(path, plain)
+    return _encoders[path, plain]
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from basketflow.llm.packing import pack, pack_documents, pack_rest
+from basketflow.llm.textgrams import WordSpans, word_hashes
 from basketflow.llm.token_counts import TokenCounter, count_tokens
 from basketflow.llm.token_files import decode_ranks, encode_ranks, token_digest, write_token_files
 from basketflow.llm.tokens import encoder, tokenizer_file
@@ -97,3 +98,17 @@ def test_cheapest_sequence_takes_the_next_document():
     sequences, rest = pack([(0, 0, 60), (1, 0, 30), (2, 0, 30), (3, 0, 20), (4, 0, 7)], 70)
     assert [sum(p[2] for p in s) for s in sequences] == [70, 70]
     assert [sum(p[2] for p in s) for s in pack_rest(rest)] == [4, 2, 1]
+
+
+def test_crafted_texts_stay_apart(library):
+    """Made-up texts of two letters or words whose polynomial hashes agree modulo any power of two."""
+    order = "a"
+    while len(order) < 2048:
+        order += order.translate(str.maketrans("ab", "ba"))
+    other = order.translate(str.maketrans("ab", "ba"))
+    ids, bounds = encoder(tokenizer_file()).encode(pa.array([order, other]))
+    for text, a, b in zip((order, other), bounds[:-1], bounds[1:]):
+        assert np.array_equal(ids[a:b], library(text))
+    words, bounds = word_hashes(pa.array([" ".join(order), " ".join(other), order, other]))
+    keys = WordSpans(words).keys(bounds[:-1], bounds[1:])
+    assert len(set(keys.tolist())) == 4
