@@ -100,15 +100,19 @@ class Vocabulary:
 _vocabularies: dict[str, Vocabulary] = {}
 
 
+def vocabulary(path: str) -> Vocabulary:
+    """The worker's table of a vocabulary, made once per process."""
+    if path not in _vocabularies:
+        _vocabularies[path] = Vocabulary(encoder(path, plain=True))
+    return _vocabularies[path]
+
+
 def _encode(path: str, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all texts, the bounds of each text's ids, the byte where each id
     ends, and whether the ids of each text spell its bytes."""
-    code = encoder(path, plain=True)
-    if path not in _vocabularies:
-        _vocabularies[path] = Vocabulary(code)
-    known = _vocabularies[path]
+    known = vocabulary(path)
     data, offsets = text_bytes(column)
-    ids, bounds = code.encode(column)
+    ids, bounds = encoder(path, plain=True).encode(column)
     sizes = known.sizes[ids]
     ends = np.cumsum(sizes)
     totals = np.concatenate([[0], ends])[bounds]
@@ -143,7 +147,7 @@ def _group_text(tokens: Tokens, names: tuple[Vocabulary, Vocabulary]) -> tuple[n
 def _summaries(tokens: Tokens, bounds: np.ndarray, paths: tuple[str, str]) -> list[pa.Array]:
     """For the texts that end at ``bounds``: the four counts, the groups, and
     the distinct links with how often each occurs."""
-    names = tuple(_vocabularies[p] for p in paths)
+    names = tuple(vocabulary(p) for p in paths)
     characters, stops = _group_text(tokens, names)
     a, b = (np.concatenate([[0], np.searchsorted(ends, bounds, "right")]) for ends in (tokens.a_ends, tokens.b_ends))
     common = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)

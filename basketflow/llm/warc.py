@@ -26,6 +26,7 @@ RANGE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 FILE_BYTES = 1 << 30
+MAX_TASKS = 100_000
 HEADER_BYTES = 1 << 16
 #: Smaller payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
@@ -216,7 +217,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)],
                                           ["file", "place", "header", "http_header", "payload"])
 
-    return (ranges.repartition("name", "start")
+    tasks = max(1, min(ranges.count(), MAX_TASKS))  # a number keeps Spark from merging ranges that are few rows but much work
+    return (ranges.repartition(tasks, "name", "start")
             .mapInArrow(read, "file string, place long, header map<string,string>, http_header string, payload binary"))
 
 
