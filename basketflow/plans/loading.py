@@ -9,11 +9,13 @@ are taken in file order (``extract_date``, ``line_no``).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from basketflow.operators.merge import insert_new, upsert
+from basketflow.operators.merge import upsert
 from basketflow.operators.versions import FILE_ORDER
 from basketflow.plans import _sql
 from basketflow.session import checkpoint_dir, output_dir
@@ -22,114 +24,124 @@ from basketflow.sources.outputs import write_run
 from basketflow.sources.schemas import EXTRACTS
 
 
-def _rating_ok(c: str) -> Column:
-    """A rating inside [0, 5]; NULL passes, as a CHECK constraint does."""
-    return F.coalesce(F.col(c).between(0, 5), F.lit(True))
+CUSTOMER_CONTACT = ["phone", "address", "city", "state", "zip_code"]
+
+
+class MergeRule(NamedTuple):
+    """How rows enter a stored table: its key, the columns that later rows
+    overwrite, and what a row must meet to have any effect.  A NULL rating
+    passes, as it does a CHECK constraint."""
+
+    key: str
+    updates: tuple[str, ...]
+    accept: str
+
+
+MERGE_RULES = {
+    "categories": MergeRule("category_name", (), "category_name IS NOT NULL"),
+    "products": MergeRule("product_id", ("product_name", "price", "is_active"), "product_name IS NOT NULL AND price >= 0"),
+    "customers": MergeRule("email", tuple(CUSTOMER_CONTACT),
+                           "email IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL"),
+    "delivery_personnel": MergeRule(
+        "personnel_id", ("rating", "total_deliveries", "status"),
+        "first_name IS NOT NULL AND last_name IS NOT NULL AND phone IS NOT NULL AND coalesce(rating BETWEEN 0 AND 5, true)"),
+    "customer_orders": MergeRule(
+        "order_id", ("order_status", "payment_status"),
+        "total_amount >= 0 AND final_amount IS NOT NULL AND delivery_address IS NOT NULL"),
+    "order_items": MergeRule("order_item_id", (), "quantity > 0 AND unit_price IS NOT NULL AND subtotal IS NOT NULL"),
+    "deliveries": MergeRule("delivery_id", ("delivery_status", "actual_delivery_time", "delivery_rating"),
+                            "coalesce(delivery_rating BETWEEN 0 AND 5, true)"),
+    "inventory": MergeRule("inventory_id", ("quantity_available", "quantity_reserved", "last_restock_date"),
+                           "quantity_available >= 0"),
+}
+
+
+def _merge(table: str, source: DataFrame, target: DataFrame | None) -> DataFrame:
+    rule = MERGE_RULES[table]
+    return upsert(source, rule.key, rule.updates, F.expr(rule.accept), target)
 
 
 def merge_categories(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Insert categories whose exact name is new; never update."""
-    return insert_new(source, "category_name", F.col("category_name").isNotNull(), target).select(
-        "category_id", "category_name", "description")
+    return _merge("categories", source, target).select("category_id", "category_name", "description")
 
 
 def merge_products(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Upsert by product id; name, price and activity follow the last row."""
-    accept = F.col("product_name").isNotNull() & F.col("price").isNotNull() & (F.col("price") >= 0)
-    return upsert(source, "product_id", ["product_name", "price", "is_active"], accept, target)
+    return _merge("products", source, target)
 
 
-CUSTOMER_CONTACT = ["phone", "address", "city", "state", "zip_code"]
+def settle_customer_inserts(rows: DataFrame) -> DataFrame:
+    """(email, _ins): the position of the row that inserts each email.
+
+    ``rows`` has email, customer_id and _pos.  A row that would insert a new
+    email whose customer id another stored email already holds is rejected.
+    Which row of an email inserts it depends on which ids are held at that
+    moment, so the inserts are settled in rounds: each round accepts, for every
+    unsettled email, its earliest remaining row when no unsettled row of another
+    email could claim the same id before it, and rejects rows whose id a settled
+    email took earlier.  The earliest unsettled row overall always qualifies, so
+    the rounds end; on real data the first round settles every email.
+    """
+    checkpoint_dir(rows.sparkSession)
+    pending = rows.select("email", "customer_id", "_pos").distinct().checkpoint()
+    settled = pending.limit(0)
+    while not pending.isEmpty():
+        first = pending.groupBy("email").agg(F.min("_pos").alias("_first"))
+        cand = pending.join(first, "email").where(F.col("_pos") == F.col("_first")).drop("_first")
+        claims = pending.groupBy("customer_id").agg(F.min(F.struct("_pos", "email")).alias("_claim"))
+        new = cand.join(claims, "customer_id", "left").where(
+            F.col("_claim").isNull() | (F.col("_claim.email") == F.col("email")) | (F.col("_claim._pos") >= F.col("_pos")))
+        settled = settled.unionByName(new.select("email", "customer_id", "_pos")).checkpoint()
+        held = settled.where("customer_id IS NOT NULL").select("customer_id", F.col("_pos").alias("_taken"))
+        pending = (pending.join(settled.select("email"), "email", "left_anti").join(held, "customer_id", "left")
+                   .where(F.col("_taken").isNull() | (F.col("_taken") > F.col("_pos")))
+                   .select("email", "customer_id", "_pos").checkpoint())
+    return settled.select("email", F.col("_pos").alias("_ins"))
 
 
 def merge_customers(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Upsert by exact email; contact fields follow the last accepted row,
-    id, names, registration and activity stay from the insert.
-
-    A row that would insert a new email whose customer id another stored
-    email already holds is rejected.  Which row of an email inserts it
-    depends on which ids are held at that moment, so the insert rows are
-    settled in rounds: each round accepts, for every unsettled email, its
-    earliest remaining row when no unsettled row of another email could claim
-    the same id before it, and rejects rows whose id a settled email took
-    earlier.  The earliest unsettled row overall always qualifies, so the
-    rounds end; on real data the first round settles every email.
-    """
-    spark = source.sparkSession
+    """Upsert by exact email; contact fields follow the last accepted row, id,
+    names, registration and activity stay from the insert.  Rows before an
+    email's insert (see ``settle_customer_inserts``) are rejected."""
+    rule = MERGE_RULES["customers"]
     cols = [c for c in source.columns if c not in FILE_ORDER]
-    valid = (source.where(F.col("email").isNotNull() & F.col("first_name").isNotNull()
-                          & F.col("last_name").isNotNull())
-             .withColumn("_pos", F.struct(F.lit(1).alias("b"), *[F.col(c) for c in FILE_ORDER])))
+
+    def placed(df: DataFrame, batch: int, order: list[Column]) -> DataFrame:
+        return df.select(*cols, F.struct(F.lit(batch).alias("b"), *order).alias("_pos"))
+
+    rows = placed(source.where(rule.accept), 1, [F.col(c) for c in FILE_ORDER])
     if target is not None:
-        valid = target.select(*cols).withColumn(
-            "_pos", F.struct(F.lit(0).alias("b"), *[F.lit(None).cast(source.schema[c].dataType).alias(c)
-                                                    for c in FILE_ORDER])).unionByName(
-            valid.select(*cols, "_pos"))
-    valid = valid.select(*cols, "_pos")
-    checkpoint_dir(spark)
-    rows = valid.select("email", "customer_id", "_pos").checkpoint()
-    settled = spark.createDataFrame([], rows.schema)
-    pending = rows
-    while True:
-        if pending.isEmpty():
-            break
-        first = pending.groupBy("email").agg(F.min("_pos").alias("_first"))
-        cand = pending.join(first, "email").where(F.col("_pos") == F.col("_first")).drop("_first")
-        o = pending.select(F.col("email").alias("_oe"), F.col("customer_id").alias("_oc"), F.col("_pos").alias("_op"))
-        blocked = cand.join(o, (F.col("customer_id") == F.col("_oc")) & (F.col("_oe") != F.col("email"))
-                            & (F.col("_op") < F.col("_pos")), "left_semi")
-        new = cand.join(blocked.select("email"), "email", "left_anti")
-        settled = settled.unionByName(new).checkpoint()
-        held = settled.select(F.col("email").alias("_se"), F.col("customer_id").alias("_sc"),
-                              F.col("_pos").alias("_sp"))
-        remaining = pending.join(settled.select("email"), "email", "left_anti")
-        rejected = remaining.join(held, (F.col("customer_id") == F.col("_sc")) & (F.col("_se") != F.col("email"))
-                                  & (F.col("_sp") < F.col("_pos")), "left_semi")
-        pending = remaining.join(rejected, ["email", "customer_id", "_pos"], "left_anti").checkpoint()
-    inserts = settled.select("email", F.col("_pos").alias("_ins"))
-    accepted = valid.join(inserts, "email").where(F.col("_pos") >= F.col("_ins"))
-    merged = (accepted.groupBy("email")
-              .agg(F.min_by(F.struct(*[c for c in cols if c not in CUSTOMER_CONTACT and c != "email"]),
-                            F.col("_pos")).alias("_first"),
-                   F.max_by(F.struct(*CUSTOMER_CONTACT), F.col("_pos")).alias("_last")))
-    return merged.select(*[F.col("email") if c == "email" else
-                           F.col(f"_last.{c}").alias(c) if c in CUSTOMER_CONTACT else
-                           F.col(f"_first.{c}").alias(c) for c in cols])
+        before = [F.lit(None).cast(source.schema[c].dataType).alias(c) for c in FILE_ORDER]
+        rows = placed(target, 0, before).unionByName(rows)
+    accepted = rows.join(settle_customer_inserts(rows), "email").where(F.col("_pos") >= F.col("_ins")).select(*cols, "_pos")
+    return upsert(accepted, rule.key, rule.updates, order=["_pos"])
 
 
 def merge_delivery_personnel(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Upsert couriers by id; rating, delivery count and status follow the last row."""
-    accept = (F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("phone").isNotNull()
-              & _rating_ok("rating"))
-    return upsert(source, "personnel_id", ["rating", "total_deliveries", "status"], accept, target)
+    return _merge("delivery_personnel", source, target)
 
 
 def merge_orders(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Upsert orders by id: amounts and addresses stay as first loaded, the
     order and payment statuses follow the last row."""
-    accept = (F.col("total_amount").isNotNull() & F.col("final_amount").isNotNull()
-              & F.col("delivery_address").isNotNull() & (F.col("total_amount") >= 0))
-    return upsert(source, "order_id", ["order_status", "payment_status"], accept, target)
+    return _merge("customer_orders", source, target)
 
 
 def merge_order_items(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Insert lines whose id is new; existing lines never change."""
-    accept = (F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("subtotal").isNotNull()
-              & (F.col("quantity") > 0))
-    return insert_new(source, "order_item_id", accept, target)
+    return _merge("order_items", source, target)
 
 
 def merge_deliveries(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Upsert deliveries by id; status, actual time and rating follow the last row."""
-    return upsert(source, "delivery_id", ["delivery_status", "actual_delivery_time", "delivery_rating"],
-                  _rating_ok("delivery_rating"), target)
+    return _merge("deliveries", source, target)
 
 
 def merge_inventory(source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Upsert stock rows by id; available, reserved and restock date follow the last row."""
-    accept = F.col("quantity_available").isNotNull() & (F.col("quantity_available") >= 0)
-    return upsert(source, "inventory_id", ["quantity_available", "quantity_reserved", "last_restock_date"],
-                  accept, target)
+    return _merge("inventory", source, target)
 
 
 MERGES = {
@@ -449,50 +461,3 @@ def delete_orders_cascade_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 def fill_missing_by_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_by_type(Extracts(spark, data_dir).raw("deliveries"))
-
-
-# Loader type handling and defaults ---------------------------------------------
-
-BOOLEAN_WORDS = ["true", "false", "TRUE", "FALSE", "True", "False"]
-
-
-def infer_booleans(df: DataFrame) -> DataFrame:
-    """Turn every text column in which *any* value spells true or false (in
-    lower, upper or title case) into a boolean column; its other values
-    become NULL.  One aggregate pass decides all columns at once."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not text_cols:
-        return df
-    flags = df.agg(*[F.bool_or(F.col(c).isin(BOOLEAN_WORDS)).alias(c) for c in text_cols]).first()
-    convert = [c for c in text_cols if flags[c]]
-    return df.withColumns({c: F.when(F.col(c).isin(BOOLEAN_WORDS), F.lower(F.col(c)) == "true") for c in convert})
-
-
-def infer_timestamps(df: DataFrame) -> DataFrame:
-    """Parse every text column whose name contains 'date' or 'time' (any case)
-    as a zone-free timestamp; unreadable values become NULL."""
-    cols = [f.name for f in df.schema.fields
-            if isinstance(f.dataType, StringType) and ("date" in f.name.lower() or "time" in f.name.lower())]
-    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in cols})
-
-
-# Column defaults the operational tables supply when a column is omitted.
-COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
-    "products": {"is_active": True},
-    "customers": {"is_active": True, "total_orders": 0},
-    "delivery_personnel": {"total_deliveries": 0, "status": "available", "is_active": True},
-    "customer_orders": {"discount_amount": 0, "tax_amount": 0, "payment_status": "pending",
-                        "order_status": "pending"},
-    "deliveries": {"delivery_status": "pending"},
-    "inventory": {"quantity_reserved": 0, "reorder_level": 50},
-}
-AUDIT_COLUMNS = ("created_at", "updated_at")
-
-
-def apply_column_defaults(df: DataFrame, table: str, as_of: Column | None = None) -> DataFrame:
-    """Supply the table's declared defaults for *omitted* columns, plus the
-    two audit timestamps; a column that is present keeps its NULLs."""
-    now = as_of if as_of is not None else F.localtimestamp()
-    adds = {c: F.lit(v) for c, v in COLUMN_DEFAULTS.get(table, {}).items() if c not in df.columns}
-    adds.update({c: now.cast("timestamp_ntz") for c in AUDIT_COLUMNS if c not in df.columns})
-    return df.withColumns(adds)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from basketflow.operators.versions import latest_version
 from basketflow.sources.outputs import CSV_OPTIONS, latest_run, read_latest, write_run
-from basketflow.sources.schemas import ALL_TABLES, EXTRACTS
+from basketflow.sources.schemas import EXTRACTS, SOURCE_TABLES
 
 
 def read_extract(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -23,7 +23,7 @@ def read_extract(spark: SparkSession, data_dir: str, table: str, fmt: str = "par
     Parquet scans keep predicate pushdown and column pruning, so a report that
     needs three columns of a wide table reads only those three.
     """
-    schema = ALL_TABLES[table]
+    schema = SOURCE_TABLES[table]
     path = f"{data_dir.rstrip('/')}/{table}.{fmt}"
     reader = spark.read.schema(schema)
     if fmt == "csv":

@@ -90,6 +90,18 @@ ALL_TABLES: dict[str, StructType] = {
     "order_event_log": ORDER_EVENT_LOG,
 }
 
+BRANCH_EXTRACTS = _schema(
+    ("file_id", LongType()), ("table_name", StringType()), ("header", StringType()), ("record", StringType()))
+
+HOLIDAYS = _schema(("holiday_id", LongType()), ("holiday_date", DateType()), ("holiday_name", StringType()))
+
+CITY_REGIONS = _schema(("city_region_id", LongType()), ("city", StringType()), ("region", StringType()))
+
+# All tables that can be read: those above, the branch shops' files and the lookups.
+SOURCE_TABLES: dict[str, StructType] = {
+    **ALL_TABLES, "branch_extracts": BRANCH_EXTRACTS, "holidays": HOLIDAYS, "city_regions": CITY_REGIONS,
+}
+
 # One line of an order event.
 EVENT_ITEM = StructType([
     StructField("product_name", StringType()), StructField("quantity", IntegerType()),
@@ -107,4 +119,4 @@ ORDER_EVENT = StructType([
 
 def business_columns(table: str) -> list[str]:
     """Columns of an extract without the two lineage columns."""
-    return [f.name for f in ALL_TABLES[table].fields if f.name not in ("extract_date", "line_no")]
+    return [f.name for f in SOURCE_TABLES[table].fields if f.name not in ("extract_date", "line_no")]

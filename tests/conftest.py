@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from basketflow.session import build_session
-from basketflow.sources.schemas import ALL_TABLES
+from basketflow.sources.schemas import SOURCE_TABLES
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -42,7 +42,7 @@ def odd_dir() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in ALL_TABLES:
+    for table in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     return con
 

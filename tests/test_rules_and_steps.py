@@ -64,22 +64,6 @@ def test_whole_days_truncate_toward_zero(spark):
     assert (row.d, row.f, row.c) == (1, -2, 2)
 
 
-def test_infer_booleans_and_timestamps(spark):
-    # Made-up loader input for the test.
-    df = spark.createDataFrame([("TRUE", "yes", "2025-01-02 03:04:05"), ("maybe", "no", "junk")],
-                               "flag string, other string, order_date string")
-    out = loading.infer_timestamps(loading.infer_booleans(df)).collect()
-    assert [r.flag for r in out] == [True, None]
-    assert [r.other for r in out] == ["yes", "no"]
-    assert out[0].order_date == dt.datetime(2025, 1, 2, 3, 4, 5) and out[1].order_date is None
-
-
-def test_column_defaults_fill_only_omitted_columns(spark):
-    df = spark.createDataFrame([(1, None)], "inventory_id long, quantity_reserved int")
-    row = loading.apply_column_defaults(df, "inventory", F.lit("2026-07-01 00:00:00")).first()
-    assert row.quantity_reserved is None and row.reorder_level == 50 and row.created_at is not None
-
-
 def test_read_with_fallback(spark, sf001):
     empty = tempfile.mkdtemp(prefix="no-clean-")
     df = read_with_fallback(spark, "categories", empty, sf001)
