@@ -40,9 +40,15 @@ def date_key(c: Column) -> Column:
     return F.date_format(c, "yyyyMMdd").cast("int")
 
 
-def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day of [start, end] with its calendar attributes."""
+def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+             holidays: DataFrame | None = None) -> DataFrame:
+    """One row per day of [start, end] with its calendar attributes.  Without
+    ``holidays`` no day is one; a date with two is one day."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
+    is_holiday = F.lit(False)
+    if holidays is not None:
+        free = holidays.select(F.col("holiday_date").alias("full_date")).distinct().withColumn("_holiday", F.lit(True))
+        days, is_holiday = days.join(free, "full_date", "left"), F.coalesce("_holiday", F.lit(False))
     d = F.col("full_date")
     season = F.lit("Fall")
     for month, name in SEASONS.items():
@@ -54,7 +60,7 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
         F.weekofyear(d).alias("week_of_year"), F.month(d).alias("month"),
         F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d)).alias("month_name"),
         F.quarter(d).alias("quarter"), F.year(d).alias("year"),
-        F.dayofweek(d).isin(1, 7).alias("is_weekend"), F.lit(False).alias("is_holiday"), season.alias("season"))
+        F.dayofweek(d).isin(1, 7).alias("is_weekend"), is_holiday.alias("is_holiday"), season.alias("season"))
 
 
 def stable_key(*parts: Column) -> Column:
@@ -432,6 +438,15 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremen
 
 # Jobs over a folder of extracts ------------------------------------------------
 
+def dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar of all years from the first order to the last, with holidays."""
+    x = Extracts(spark, data_dir)
+    span = x.raw("customer_orders").agg(F.year(F.min("order_date")).alias("first"), F.year(F.max("order_date")).alias("last")).first()
+    if span["first"] is None:
+        return dim_date(spark).where("false")
+    return dim_date(spark, dt.date(span["first"], 1, 1), dt.date(span["last"], 12, 31), x.raw("holidays"))
+
+
 def dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarSchema(spark, data_dir).dim_customer
 
@@ -655,3 +670,14 @@ SELECT cal.year, cal.month, cal.month_name, count(DISTINCT fo.order_id) AS total
        CAST(sum(fo.total_amount) AS DOUBLE) / NULLIF(count(fo.total_amount), 0) AS avg_order_value,
        count(DISTINCT fo.customer_key) AS unique_customers
 FROM fo JOIN cal ON cal.date_key = fo.order_date_key GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+DIM_DATE_SQL = """
+WITH span AS (SELECT year(min(order_date)) AS a, year(max(order_date)) AS b FROM customer_orders),
+days AS (SELECT CAST(unnest(generate_series(make_date(a, 1, 1), make_date(b, 12, 31), INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, dayofweek(d) AS day_of_week, dayname(d) AS day_name,
+       day(d) AS day_of_month, dayofyear(d) AS day_of_year, week(d) AS week_of_year, month(d) AS month, monthname(d) AS month_name,
+       quarter(d) AS quarter, year(d) AS year, dayofweek(d) IN (0, 6) AS is_weekend,
+       d IN (SELECT holiday_date FROM holidays) AS is_holiday,
+       CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter' WHEN month(d) < 6 THEN 'Spring' WHEN month(d) < 9 THEN 'Summer' ELSE 'Fall' END AS season
+FROM days
+"""

@@ -146,12 +146,6 @@ def read_with_fallback(spark: SparkSession, table: str, preferred_dir: str, fall
         return read_extract(spark, fallback_dir, table, fmt)
 
 
-def table_preview(df: DataFrame, key: str, n: int = 100) -> tuple[DataFrame, DataFrame]:
-    """A table's row count (one row) and its first ``n`` rows by ``key``;
-    the limit is the point of a preview, planned as a distributed top-n."""
-    return df.agg(F.count(F.lit(1)).alias("row_count")), df.orderBy(key).limit(n)
-
-
 def snapshot_current(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the current rows of every extract under ``out_dir`` (one folder
     per table; each call adds a run that supersedes the last) and return the

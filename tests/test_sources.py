@@ -1,11 +1,11 @@
-"""Readers and writers: CSV and Parquet round trips, declared schemas, previews."""
+"""Readers and writers: CSV and Parquet round trips, declared schemas."""
 
 from __future__ import annotations
 
 import tempfile
 
 from basketflow.sources.extracts import (
-    Extracts, materialize, read_csv, read_table, register_tables, table_preview, write_csv,
+    Extracts, materialize, read_csv, read_table, register_tables, write_csv,
 )
 from basketflow.sources.schemas import CUSTOMERS
 from tests.conftest import normalize_rows, sort_key
@@ -46,10 +46,7 @@ def test_materialize_supersedes_without_deleting(spark, sf001):
     assert len(runs) == 2 and read_table(spark, runs[0], "parquet").count() == 16
 
 
-def test_register_tables_and_preview(spark, sf001):
+def test_register_tables(spark, sf001):
     cats = Extracts(spark, sf001).current("categories")
     register_tables(spark, {"cats_view": cats})
     assert spark.sql("SELECT count(*) FROM cats_view").first()[0] == 16
-    count, head = table_preview(cats, "category_id", 5)
-    assert count.first().row_count == 16
-    assert [r.category_id for r in head.collect()] == sorted(r.category_id for r in cats.collect())[:5]
