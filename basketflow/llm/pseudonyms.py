@@ -13,12 +13,15 @@ All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+#: The host is one run of characters, so that one of very many parts costs no stack.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-][\p{L}\p{N}.-]*\.\p{L}{2,}"
 KEY_NAME = r"(?i:(?<![a-z])(?:token|secret|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?)"
 PASSWORD_NAME = r"(?i:(?<![a-z])(?:password|passwd)[\"']?\s*[=:]\s*[\"']?)"
 NAMED_SECRET = (rf"{KEY_NAME}(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{{12,}}"
@@ -205,6 +208,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
 
 def pseudonyms_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with pseudonyms; the session's ``basketflow.pseudonym.key`` is the key."""
-    key = spark.conf.get("basketflow.pseudonym.key", "basketflow")
+    """All documents with pseudonyms.  The session's ``basketflow.pseudonym.key``
+    is the key; without one, each run draws its own, and pseudonyms of different runs don't match."""
+    key = spark.conf.get("basketflow.pseudonym.key", None) or secrets.token_hex(16)
     return pseudonymise(spark.read.parquet(f"{folder}/documents.parquet"), key).select("doc_id", "text", "n_replaced")

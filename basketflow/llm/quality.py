@@ -81,7 +81,8 @@ class Discriminant:
 
 def fit_discriminant(rows: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
     """Fit both classes from all rows of (statistics, quality).  The sums come
-    from one aggregation.  A class without rows has the centre and spread of all."""
+    from one aggregation.  A class without rows has the centre and spread of all;
+    without any rows both classes are alike, so every score is a half."""
     s = [F.col("statistics")[i] for i in range(FEATURES)]
     pairs = [(i, j) for i in range(FEATURES) for j in range(i, FEATURES)]
     sums = rows.groupBy("quality").agg(
@@ -89,7 +90,7 @@ def fit_discriminant(rows: DataFrame, shrinkage: float = SHRINKAGE) -> Discrimin
         F.array(*[F.sum(s[i] * s[j]) for i, j in pairs]).alias("second")).collect()
     moments = {int(r.quality): (r.n, np.array(r["first"]), np.array(r.second)) for r in sums}
     if not moments:
-        raise ValueError("no labelled rows to learn from")
+        return Discriminant(np.zeros((2, FEATURES)), np.stack([np.eye(FEATURES)] * 2), np.zeros(2))
     every = tuple(sum(m[i] for m in moments.values()) for i in range(3))
     centres, factors, offsets = [], [], []
     upper = np.array(pairs).T
@@ -112,7 +113,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
 
     ``labels`` has an id and ``quality`` 0 or 1.  A fifth of the ids, by hash,
     is held out: their labels are never learned from, so they can test the
-    scores.  Ids labelled both ways are not learned from either.  Null and
+    scores.  Ids labelled both ways are not learned from either.  With nothing
+    to learn from, every document scores a half and stays.  Null and
     empty texts are scored; a row without an id counts as not held out.
     """
     return _scored(docs, labels, keep_from, id_column, text_column).drop("text_hash")

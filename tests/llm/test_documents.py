@@ -101,3 +101,39 @@ def test_exact_copies_leave_the_pipeline_whole(spark):
     kept = corpus_pipeline.drop_lines(spark, docs.withColumn("n_chars", F.length("text")), "")
     got = {r.doc_id: (r.text, r.n_chars) for r in kept.collect()}
     assert got == {1: (text, len(text)), 3: ("\n \nOne more line.", 17), 4: ("\n\n", 2)}
+
+
+def test_long_host_and_no_labels(spark):
+    """Made-up address with very many parts, and documents without anything to learn from."""
+    address = "me@" + "a." * 100_000 + "com"
+    row = pseudonymise(spark.createDataFrame([(f"Write to {address} now",)], "text string"), "key").first()
+    assert row.n_replaced == 1 and address not in row.text and row.text.endswith(" now")
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {(r.score, r.predicted) for r in score_quality(docs, labels).collect()} == {(0.5, 1)}
+    assert keep_good_documents(docs, labels).count() == 2
+    for none in (score_quality(docs.where("false"), labels), pseudonymise(docs.where("false"), "key")):
+        assert none.count() == 0
+
+
+def test_near_copies_go_though_their_lines_were_cut(spark, tmp_path):
+    """Copies that share most lines and have three words changed in each of the others."""
+    import random
+    random.seed(9)
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    lines = [" ".join(random.choices(words, k=30)) for _ in range(10)]
+    texts = ["\n".join(lines)]
+    for _ in range(5):
+        copy = [line.split() for line in lines]
+        for line in random.sample(copy, 4):
+            line[8:10] = random.choices(words, k=2)
+        texts.append("\n".join(" ".join(line) for line in copy))
+    texts += ["\n".join(" ".join(random.choices(words, k=30)) for _ in range(10)) for _ in range(4)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cut = corpus_pipeline.drop_lines(spark, docs, str(tmp_path))
+    assert cut.where("doc_id BETWEEN 1 AND 5").count() == 5
+    kept = corpus_pipeline.drop_near_copies(spark, cut, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 6, 7, 8, 9}
+    assert kept.columns == docs.columns

@@ -123,3 +123,8 @@ def test_vector_search(vectors):
         assert [(r.vec_id, r.score) for r in sorted((r for r in got if r.query_id == query), key=lambda r: r.rank)] == [
             (ids[i], scores[i]) for i in best]
     assert top_inner_products(df.where("false"), df).count() == 0
+
+
+def test_a_changed_number_is_no_small_edit(spark):
+    docs = spark.createDataFrame([(1, "he was born in 1950"), (2, "he was born in 1951"), (3, "she was born in 1950")], "doc_id long, text string")
+    assert {r.doc_id: r.lines_dropped for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 0, 3: 1}
