@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from basketflow.llm import ngram_join
+from basketflow.llm.bitmaps import key_bitmap, may_hold
 from basketflow.llm.components import connected_components
 from basketflow.llm.embedding_dedup import find_near_vectors
 from basketflow.llm.line_dedup import drop_repeated_lines, within_one_word
@@ -35,6 +36,18 @@ def test_connected_components(spark):
     assert got == {n: c for n, c in want.items() if any(n in p and p[0] != p[1] for p in links)}
 
 
+def test_bitmap_holds_every_key(spark):
+    """It is sparse whatever the number of keys; where its greatest size would be crowded, all keys pass."""
+    rng = np.random.default_rng(5)
+    keys, others = (rng.integers(-2**63, 2**63, 3000) for _ in range(2))
+    table = spark.createDataFrame([(int(k),) for k in keys], "key long")
+    for some, n in ((table, 3000), (table.limit(0), 0)):
+        bitmap = key_bitmap(some).value
+        assert may_hold(bitmap, keys).sum() == n and may_hold(bitmap, others).mean() < 0.05 and len(bitmap) <= 1 + n
+    crowded = key_bitmap(table, most_bits=1 << 12).value
+    assert crowded is None and may_hold(crowded, others).all()
+
+
 @pytest.mark.parametrize("long_column", [32, 3])
 def test_ngram_join(spark, monkeypatch, long_column):
     """Near copies with changed words; a low ``LONG_COLUMN`` sends them through the block product."""
