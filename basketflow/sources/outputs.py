@@ -35,6 +35,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def file_states(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Name, length and time of change of the file ``path``, or of the files in the folder ``path``."""
+    fs, jpath = _fs(spark, path)
+    found = [(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath) if s.isFile()]
+    return {state for state in found if state[0][0] not in "._"}
+
+
 def committed_runs(spark: SparkSession, base: str) -> list[str]:
     """Paths of the committed runs under ``base``, oldest first."""
     fs, jpath = _fs(spark, base)
