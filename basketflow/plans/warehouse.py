@@ -92,7 +92,7 @@ def customer_version_rows(customers_raw: DataFrame) -> DataFrame:
 
 def product_version_rows(products_raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Product extract rows with the current category name, file order kept."""
-    cats = F.broadcast(categories.select("category_id", "category_name"))
+    cats = categories.select("category_id", "category_name")
     return products_raw.join(cats, "category_id", "left").select(
         "product_id", "product_name", "category_name", "price", "unit", "is_active", *LINEAGE)
 
