@@ -335,10 +335,16 @@ class StarSchema:
 DIM_SOURCES = {"dim_customer": "customers", "dim_product": "products", "dim_delivery_personnel": "delivery_personnel"}
 
 
+def _later(day: dt.date, line: int) -> Column:
+    """Whether an extract row comes after a place in file order."""
+    return (F.col("extract_date") > F.lit(day)) | ((F.col("extract_date") == F.lit(day)) & (F.col("line_no") > line))
+
+
 def _dimensions(spark: SparkSession, x: Extracts, orders: DataFrame, base: str, incremental: bool) -> dict:
     """The three versioned dimensions to store: rebuilt from every extract,
     or, when ``incremental`` and a previous build recorded how far it read,
-    the stored dimensions extended with only the later extract rows."""
+    the stored dimensions extended with only the later extract rows.  A source
+    that has got earlier rows since is read in full again."""
     cats = x.current("categories")
     full = {
         "dim_customer": lambda raw: dim_customer(raw, orders),
@@ -352,22 +358,24 @@ def _dimensions(spark: SparkSession, x: Extracts, orders: DataFrame, base: str,
     }
     state = {}
     if incremental and latest_run(spark, f"{base}/_state"):
-        state = {r.table_name: r.through_date for r in read_latest(spark, f"{base}/_state").collect()}
+        state = {r.table_name: r for r in read_latest(spark, f"{base}/_state").collect()}
     out = {}
     for name, source in DIM_SOURCES.items():
         raw = x.raw(source)
-        through = state.get(source)
-        if through is not None and latest_run(spark, f"{base}/{name}"):
-            out[name] = extend[name](read_latest(spark, f"{base}/{name}"), raw.where(F.col("extract_date") > through))
-        else:
-            out[name] = full[name](raw)
+        out[name] = full[name](raw)
+        read = state.get(source)
+        if read is not None and read.through_date is not None and latest_run(spark, f"{base}/{name}"):
+            later = _later(read.through_date, read.through_line)
+            if raw.agg(F.count(F.lit(1)) - F.count_if(later)).first()[0] == read.rows_read:
+                out[name] = extend[name](read_latest(spark, f"{base}/{name}"), raw.where(later))
     return out
 
 
 def _record_state(spark: SparkSession, x: Extracts, base: str) -> None:
-    """Record, per dimension source, the last extract date the build read."""
-    parts = [x.raw(t).agg(F.max("extract_date").alias("through_date")).select(F.lit(t).alias("table_name"),
-                                                                              "through_date")
+    """Record, per dimension source, the last place in file order that the build read, and how many rows."""
+    parts = [x.raw(t).agg(F.max(F.struct("extract_date", "line_no")).alias("last"), F.count(F.lit(1)).alias("rows_read"))
+             .select(F.lit(t).alias("table_name"), F.col("last.extract_date").alias("through_date"),
+                     F.col("last.line_no").alias("through_line"), "rows_read")
              for t in DIM_SOURCES.values()]
     state = parts[0]
     for p in parts[1:]:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from basketflow.plans import cleaning, customers, delivery, inventory, loading, quality, runs, sales, timeline
@@ -124,3 +125,21 @@ def test_incremental_star_schema_keeps_dimensions(spark, sf001):
     assert again == first
     for n, rows in dims.items():
         assert sorted(tuple(r) for r in read_latest(spark, f"{out}/{n}").collect()) == rows
+
+
+def test_incremental_star_schema_takes_rows_that_came_late(spark):
+    """Rows come late on the last day that was read, then on an earlier day; no version is missed."""
+    whole, folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tempfile.mkdtemp(prefix="star-late-")
+    for name in os.listdir(whole):
+        if name != "products.parquet":
+            os.symlink(os.path.join(whole, name), os.path.join(folder, name))
+    products = pq.read_table(os.path.join(whole, "products.parquet")).sort_by([("extract_date", "ascending"), ("line_no", "ascending")])
+    days = products["extract_date"].to_pylist()
+    day = max(d for d in set(days) if days.count(d) > 1)
+    products, last = products.slice(0, sum(d <= day for d in days)), days.count(day)
+    out = os.path.join(folder, "out")
+    for rows in (products.slice(9, products.num_rows - 9 - last // 2), products.slice(9), products):
+        pq.write_table(rows, os.path.join(folder, "products.parquet"))
+        warehouse.build_star_schema(spark, folder, out, incremental=True)
+        got = sorted(map(str, read_latest(spark, f"{out}/dim_product").collect()))
+        assert got == sorted(map(str, warehouse.dim_product_job(spark, folder).collect()))
