@@ -14,15 +14,15 @@ import argparse
 import sys
 
 from basketflow.plans import (
-    audits, branches, cleaning, customers, dashboard, delivery, forecast, inventory, loading, nightly, quality, regions, runs,
-    sales, timeline, warehouse,
+    audits, branches, cleaning, customers, dashboard, delivery, forecast, fulfilment, inventory, loading, nightly, quality, regions,
+    runs, sales, timeline, warehouse,
 )
 from basketflow.session import build_session
 from basketflow.sources.outputs import CSV_OPTIONS, write_run
 from basketflow.streaming import monitor
 
-MODULES = [audits, branches, cleaning, customers, dashboard, delivery, forecast, inventory, loading, nightly, quality, regions,
-           runs, sales, timeline, warehouse, monitor]
+MODULES = [audits, branches, cleaning, customers, dashboard, delivery, forecast, fulfilment, inventory, loading, nightly,
+           quality, regions, runs, sales, timeline, warehouse, monitor]
 
 
 def available_jobs() -> dict:

@@ -1,10 +1,10 @@
-"""Ranking operators: top-k and exact equal-count buckets (NTILE) at scale."""
+"""Ranking operators: top-k, exact equal-count buckets (NTILE) and running totals at scale."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.session import checkpoint_dir
@@ -70,3 +70,31 @@ def exact_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col: s
     bucket = F.when(rank <= big, F.floor((rank - 1) / (size + 1)) + 1).otherwise(
         rem + F.floor((rank - big - 1) / F.greatest(size, F.lit(1))) + 1)
     return numbered.withColumn(out_col, bucket.cast("int")).drop("_ntile_rank", "_total")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = sum of ``value`` over the rows of the same ``keys`` up
+    to and including this one in ``order``, which must tell the rows of a key apart.
+
+    A window over the keys would send all rows of a hot key to one task.  Here
+    rows are range-partitioned on keys and order, summed inside each partition,
+    and raised by what the partitions before hold of the key.  Only the first
+    key of a partition can have begun earlier, so these sums are at most one row
+    per partition and are broadcast.  NULL keys equal each other.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(n_parts, *[F.col(k) for k in keys], *order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    parts = ranged.groupBy("_part", *keys).agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (parts.withColumn("_before", F.sum("_sum").over(earlier)).where("_before IS NOT NULL")
+             .select(F.col("_part").alias("_in"), *[F.col(k).alias(f"_key_{k}") for k in keys], "_before"))
+    same = F.col("_part") == F.col("_in")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(out_col, F.sum(value).over(inside)).join(F.broadcast(begun), same, "left")
+            .withColumn(out_col, F.col(out_col) + F.coalesce("_before", F.lit(0))).select(*df.columns, out_col))
