@@ -3,21 +3,21 @@
 Each source gets a share of all words by its weight, but no document is used
 more than ``most_copies`` times; what a small source cannot take goes to the
 others.  Within a source every document is expected ``target / size`` times.
-The expected copies are summed along the documents in a hashed order, one
+The expected copies are summed along the documents from long to short, one
 random offset is added, and a document is emitted once for every whole number
-that the sum crosses at it.
+that the sum crosses at it.  Neighbours are of like size, so whichever of them
+are taken, the words of a source come within one document of its target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.operators.ranking import running_total
 from basketflow.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_GROUP = 1 << 20
-OFFSETS_TRIED = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
@@ -48,9 +48,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies:
     source_size, target, taken (words), copies and text_hash.
 
     A null text has no words, null is a source of its own and comes last, and
-    repeated rows are documents of their own.  Of ``OFFSETS_TRIED`` random
-    offsets each source uses the one whose mix comes nearest to its target.
-    The same rows and seed give the same mix.
+    repeated rows are documents of their own.  ``seed`` draws the offset of
+    each source; the same rows and seed give the same mix.
     """
     checkpoint_dir(docs.sparkSession)
     text, source = F.col(text_column), F.col(source_column).cast("string")
@@ -60,33 +59,12 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies:
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     targets = source_targets(rows, weights, most_copies)
 
-    # The place of a document in its source: hashed groups in a row, a group by
-    # id.  No window holds more than one group's rows or a source's groups.
-    groups = 64 + rows.count() // ROWS_PER_GROUP
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(groups)))
-    before = (rows.groupBy("source_key", "part").agg(F.count("*").alias("n"))
-              .withColumn("before", F.sum("n").over(Window.partitionBy("source_key").orderBy("part")) - F.col("n")).drop("n"))
-    in_group = Window.partitionBy("source_key", "part").orderBy("doc_id", "text_hash")
-    placed = (rows.withColumn("place", F.row_number().over(in_group))
-              .join(before, ["source_key", "part"]).join(targets, "source_key")
-              .withColumn("place", F.col("place") + F.col("before"))
-              .withColumn("expected", F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0)))
-              .drop("part", "before").checkpoint())
-
-    def copies(offset: Column) -> Column:
-        """Whole numbers between the sums before and after a document."""
-        place = F.col("place")
-        return F.floor(place * F.col("expected") + offset) - F.floor((place - 1) * F.col("expected") + offset)
-
-    def offset(number: int) -> Column:
-        return F.pmod(F.xxhash64("source_key", F.lit(seed), F.lit(number)), F.lit(1 << 20)) / float(1 << 20)
-
-    tried = placed.groupBy("source_key", "target").agg(
-        *[F.sum(copies(offset(i)) * F.col("size")).alias(f"taken_{i}") for i in range(OFFSETS_TRIED)])
-    best = F.least(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), offset(i).alias("offset"))
-                     for i in range(OFFSETS_TRIED)])
-    return (placed.join(tried.select("source_key", best["offset"].alias("offset")), "source_key")
-            .withColumn("copies", copies(F.col("offset")).cast("int"))
+    by_size = [F.col("size").desc(), F.xxhash64("doc_id", "text_hash"), F.col("doc_id"), F.col("text_hash")]
+    placed = running_total(rows.withColumn("one", F.lit(1)), ["source_key"], by_size, "one", "place").join(targets, "source_key")
+    expected = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
+    offset = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    copies = F.floor(F.col("place") * expected + offset) - F.floor((F.col("place") - 1) * expected + offset)
+    return (placed.withColumn("copies", copies.cast("int"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                     "copies", "text_hash"))
 

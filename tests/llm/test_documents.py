@@ -80,7 +80,7 @@ def test_mix_meets_targets(spark):
     plan = plan_mix(docs).toPandas()
     assert len(plan) == len(rows) and (plan.taken <= 3 * plan["size"]).all()
     by_source = plan.groupby(["source_size", "target"]).taken.sum().reset_index()
-    assert ((by_source.taken - by_source.target).abs() <= 0.02 * by_source.target + 7).all()
+    assert ((by_source.taken - by_source.target).abs() <= 7).all()  # the longest document
     assert plan.drop_duplicates(["source_size", "target"]).target.sum() == pytest.approx(plan["size"].sum())
     again = plan_mix(docs.repartition(5)).toPandas()
     assert plan.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
