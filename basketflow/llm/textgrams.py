@@ -15,21 +15,25 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LENGTH = np.uint64(0x9E3779B97F4A7C15)
 _PRIME = np.uint64(2**61 - 1)
 _BASE = 0x1E3779B97F4A7C15 % (2**61 - 1)
 _BASE_INVERSE = pow(_BASE, -1, 2**61 - 1)
 _SLOTS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-#: A random value for each byte at each of the first places of a span.
-_PLACES = 64
-_VALUES = np.random.default_rng(20240229).integers(1, 2**63, _PLACES * 256, dtype=np.uint64)
+#: Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
+def _lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return data + ((data - np.uint8(65)) < 26).view(np.uint8) * np.uint8(32)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | ((data - np.uint8(9)) < 5)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective 64-bit finaliser: spreads every input bit over the output."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -40,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _reduced(x: np.ndarray) -> np.ndarray:
     """``x`` modulo the prime 2^61 - 1."""
     x = (x & _PRIME) + (x >> np.uint64(61))
-    return np.where(x >= _PRIME, x - _PRIME, x)
+    return np.minimum(x, x - _PRIME)  # below the prime the difference wraps round to a larger number
 
 
 def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,20 +99,22 @@ class WordSpans:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of every byte span ``starts[i]:ends[i]``, wherever it lies.
 
-    Spans ascend and don't overlap.  Each byte adds a random value for itself
-    and its place in the span; later places multiply the values of the first
-    ones by random odd numbers.
+    A span is read eight bytes at a time.  Each eight are mixed with their
+    place in the span, and the results are added up; most words need one read.
     """
-    place = np.arange(len(data), dtype=np.int32)
-    first = np.zeros(len(data), np.int32)
-    first[starts] = starts
-    place -= np.maximum.accumulate(first)
-    values = _VALUES[((place & (_PLACES - 1)) << 8) | data]
-    far = np.flatnonzero(place >= _PLACES)
-    values[far] *= mix((place[far] // _PLACES).astype(np.uint64) * _LENGTH) | np.uint64(1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values, dtype=np.uint64, out=sums[1:])
-    return mix(sums[ends] - sums[starts])
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))
+    sizes = ends - starts
+    sums = mix((eight[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + _LENGTH)
+    long = np.flatnonzero(sizes > 8)
+    if len(long):
+        more = (sizes[long] - 1) >> 3
+        firsts = np.cumsum(more) - more
+        place = np.arange(1, firsts[-1] + more[-1] + 1) - np.repeat(firsts, more)
+        at = np.repeat(starts[long], more) + 8 * place
+        rest = eight[at] & _FIRST_BYTES[np.minimum(np.repeat(ends[long], more) - at, 8)]
+        sums[long] += np.add.reduceat(mix(rest + mix((place + 1).astype(np.uint64) * _LENGTH)), firsts)
+    return mix(sums + sizes.astype(np.uint64) * _LENGTH)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +135,12 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     while start < size:
         end = min(start + BLOCK_BYTES, size)
         if end < size:
-            spaces = np.flatnonzero(_SPACE[data[start:end]])
+            spaces = np.flatnonzero(_is_space(data[start:end]))
             border = offsets[np.searchsorted(offsets, end, "right") - 1]
             end = max(start + int(spaces[-1]) + 1 if len(spaces) else start, int(border))
             while end <= start:  # one word longer than a block
                 start_of_rest = start + BLOCK_BYTES
-                rest = np.flatnonzero(_SPACE[data[start_of_rest:]])
+                rest = np.flatnonzero(_is_space(data[start_of_rest:]))
                 after = offsets[np.searchsorted(offsets, start_of_rest, "left")]
                 end = min(start_of_rest + int(rest[0]) + 1 if len(rest) else size, int(after))
         yield start, end
@@ -147,8 +153,8 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     hashes, starts_all = [], []
     for low, high in _cuts(data, offsets):
-        part = _LOWER[data[low:high]]
-        word = ~_SPACE[part]
+        part = _lower(data[low:high])
+        word = ~_is_space(part)
         fresh = np.ones(len(part) + 1, dtype=bool)
         fresh[1:-1] = ~word[:-1]
         inner = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high, "right")]
