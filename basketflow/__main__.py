@@ -19,10 +19,10 @@ from basketflow.plans import (
 )
 from basketflow.session import build_session
 from basketflow.sources.outputs import CSV_OPTIONS, write_run
-from basketflow.streaming import monitor
+from basketflow.streaming import monitor, tracking
 
 MODULES = [audits, branches, cleaning, customers, dashboard, delivery, forecast, fulfilment, inventory, loading, nightly,
-           quality, regions, runs, sales, timeline, warehouse, monitor]
+           quality, regions, runs, sales, timeline, warehouse, monitor, tracking]
 
 
 def available_jobs() -> dict:
