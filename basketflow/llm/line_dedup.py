@@ -4,8 +4,9 @@ Two lines are near-copies when one word, without digits, is inserted, deleted or
 Each line emits its deletion neighbourhood: itself and every variant without
 one word, as hashed keys.  A replaced word leaves equal variants without the
 word at one place, an inserted one makes a line equal to the other's variant,
-so near-copies meet in an equality join.  Their edit distance is verified on
-the texts, and the earliest line stays.
+so near-copies meet in an equality join, and the earliest line stays.  Words
+with digits are never left out, so all lines that meet are near-copies and it is
+enough to look at the earliest; the texts are compared only in case hashes collide.
 
 Most lines are unlike any other.  One edit leaves the first or the last half
 of a line untouched, so only lines that share a half emit their variants.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.bitmaps import key_bitmap, may_hold
-from basketflow.llm.textgrams import WordSpans, word_hashes
+from basketflow.llm.textgrams import WordSpans, word_hashes, words_with_digits
 from basketflow.llm.tokens import slices
 from basketflow.session import checkpoint_dir
 
@@ -99,7 +100,8 @@ def repeated_lines(docs: DataFrame, min_words_near: int = MIN_WORDS_NEAR,
                         .agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("half"))
 
     def to_variants(batches):
-        """Text, key and variant keys of each line that may share a half; a variant is numbered by the missing word."""
+        """Text, key and variant keys of each line that may share a half; a variant is numbered by the missing word.
+        In place of a variant without a word with digits stands the line's own key, which no other line has."""
         for batch in batches:
             for part in slices(batch):
                 texts, rows, numbers, spans, starts, ends, keys, halves = long_lines(part)
@@ -108,10 +110,12 @@ def repeated_lines(docs: DataFrame, min_words_near: int = MIN_WORDS_NEAR,
                 bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 places = np.arange(bounds[-1]) + np.repeat(starts[near] - bounds[:-1], sizes)
                 variants = spans.keys_without(np.repeat(starts[near], sizes), np.repeat(ends[near], sizes), places)
+                lines = pa.array([texts[rows[i]][numbers[i]] for i in near], pa.string())
+                variants = np.where(words_with_digits(lines), np.repeat(keys[near], sizes), variants)
                 own = pa.array(rows[near])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(own), part["text_hash"].take(own), pa.array(numbers[near].astype(np.int32)),
-                     pa.array([texts[rows[i]][numbers[i]] for i in near], pa.string()), pa.array(keys[near]),
+                     lines, pa.array(keys[near]),
                      pa.ListArray.from_arrays(bounds, variants)],
                     ["doc_id", "text_hash", "line", "text", "key", "variants"])
 

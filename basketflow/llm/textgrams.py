@@ -147,11 +147,8 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text, and the bounds of each text's words:
-    text i has the words ``bounds[i]:bounds[i + 1]``."""
-    data, offsets = text_bytes(column)
-    hashes, starts_all = [], []
+def _word_places(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Block by block: its bytes with A-Z in lower case, where it begins, and where its words start and end in it."""
     for low, high in _cuts(data, offsets):
         part = _lower(data[low:high])
         word = ~_is_space(part)
@@ -164,14 +161,32 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             continue
         last = fresh[1:].copy()
         last[:-1] |= ~word[1:]
-        ends = np.flatnonzero(word & last)
-        hashes.append(span_hashes(part, starts, ends + 1))
+        yield part, low, starts, np.flatnonzero(word & last) + 1
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text, and the bounds of each text's words:
+    text i has the words ``bounds[i]:bounds[i + 1]``."""
+    data, offsets = text_bytes(column)
+    hashes, starts_all = [], []
+    for part, low, starts, ends in _word_places(data, offsets):
+        hashes.append(span_hashes(part, starts, ends))
         starts_all.append(starts + low)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), offsets)
 
 
+def words_with_digits(column: pa.Array) -> np.ndarray:
+    """Whether each word of ``word_hashes`` holds a digit 0-9."""
+    found = [np.zeros(0, bool)]
+    for part, _, starts, _ in _word_places(*text_bytes(column)):
+        found.append(np.zeros(len(starts), bool))
+        digits = np.flatnonzero((part >= 48) & (part <= 57))
+        found[-1][np.searchsorted(starts, digits, "right") - 1] = True
+    return np.concatenate(found)
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text its sorted distinct hashes of ``size``-word shingles; a
     text with fewer words has its whole sequence as one, a text without words none."""

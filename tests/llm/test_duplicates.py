@@ -141,3 +141,21 @@ def test_vector_search(vectors):
 def test_a_changed_number_is_no_small_edit(spark):
     docs = spark.createDataFrame([(1, "he was born in 1950"), (2, "he was born in 1951"), (3, "she was born in 1950")], "doc_id long, text string")
     assert {r.doc_id: r.lines_dropped for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 0, 3: 1}
+
+
+def test_an_earlier_line_with_another_number_hides_no_near_copy(spark):
+    """The first three lines differ from the last in a number, the fourth in a plain word."""
+    texts = ["he was born in 1950 at home", "he was born in 1951 at home", "he was born in at home", "he was raised in 1952 at home",
+             "he was born in 1952 at home"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_dropped = 1").collect()} == {4}
+
+
+def test_near_lines_match_brute_force(spark):
+    """Each line goes when any earlier one is a copy or one word away, whatever other lines lie between."""
+    import random
+    random.seed(5)
+    texts = [" ".join(random.choices(["a", "b", "c7", "8"], k=random.choice([5, 6, 7]))) for _ in range(400)]
+    want = {i for i, t in enumerate(texts) if any(within_one_word(t, earlier) for earlier in texts[:i])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_dropped = 1").collect()} == want
