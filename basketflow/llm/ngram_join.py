@@ -216,14 +216,14 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, whole: DataFrame | None = None, **options) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, compared: DataFrame | None = None, **options) -> DataFrame:
     """The rows of ``docs`` that are the first there of their group of near-duplicates.
 
-    ``whole`` may hold the texts to compare, by the same ids, where those of
-    ``docs`` have been cut.  Rows without an id stay.
+    ``compared`` may hold the texts to compare by the same ids, several of one
+    id if need be, where those of ``docs`` have been cut.  Rows without an id stay.
     """
     own = docs[options.get("id_column", "doc_id")]
-    groups = join_near_documents(docs if whole is None else whole, **options).select(F.col("doc_id").alias("_id"), "component_id")
+    groups = join_near_documents(docs if compared is None else compared, **options).select(F.col("doc_id").alias("_id"), "component_id")
     firsts = (docs.select(own.cast("long").alias("_id")).where("_id IS NOT NULL").distinct().join(groups.distinct(), "_id", "left")
               .groupBy(F.coalesce("component_id", "_id")).agg(F.min("_id").alias("_first")).select("_first"))
     return docs.join(firsts, own == F.col("_first"), "left").where(own.isNull() | F.col("_first").isNotNull()).drop("_first")

@@ -137,3 +137,22 @@ def test_near_copies_go_though_their_lines_were_cut(spark, tmp_path):
     kept = corpus_pipeline.drop_near_copies(spark, cut, str(tmp_path))
     assert {r.doc_id for r in kept.collect()} == {0, 6, 7, 8, 9}
     assert kept.columns == docs.columns
+
+
+def test_near_copies_go_when_only_their_cut_lines_differed(spark, tmp_path):
+    """Made-up pages of two sites: long lines of the site around nearly the same article."""
+    import random
+    random.seed(11)
+    site_a, site_b, article, other = (random.choices([f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)], k=n)
+                                      for n in (200, 200, 150, 150))
+    copy = [*article[:70], "two", "changes", *article[72:]]
+    texts = ["\n".join(map(" ".join, lines)) for lines in
+             ([site_a], [site_b], [site_a, article], [site_b, copy], [site_b, other])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()} == {0, 1, 2, 3, 4}
+    cut = corpus_pipeline.drop_lines(spark, docs, str(tmp_path))
+    kept = corpus_pipeline.drop_near_copies(spark, cut, str(tmp_path))
+    assert {r.doc_id: r.text for r in kept.collect()} == {
+        0: texts[0], 1: texts[1], 2: " ".join(article), 4: " ".join(other)}
