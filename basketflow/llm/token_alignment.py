@@ -31,6 +31,8 @@ from basketflow.sources.outputs import new_run_id
 
 #: Texts of more bytes are divided among tasks.
 RANGE_BYTES = 1 << 16
+#: Bytes of text aligned at once; the work takes some thirty times as much memory.
+ALIGNED_BYTES = 1 << 20
 #: Fragments that one task composes.
 BRANCHES = 16
 #: Pairs whose counts are sent to every executor; the others are joined.
@@ -185,6 +187,14 @@ def _both(column: pa.Array, paths: tuple[str, str]) -> tuple[Tokens, np.ndarray,
     return Tokens(a[in_a], a_ends[in_a], b[in_b], b_ends[in_b]), text_bytes(column)[1][1:], spelled
 
 
+def _align_batch(batch: pa.RecordBatch, paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``align_tokens`` for whole texts, made part by part so that memory does not grow with the batch."""
+    for part in slices(batch, size=ALIGNED_BYTES):
+        tokens, ends, _ = _both(_spaced(part["text"]), paths)
+        yield pa.RecordBatch.from_arrays([part["doc_id"], *_summaries(tokens, ends, paths)],
+                                         ["doc_id", *COUNTS, "groups", "pairs", "times"])
+
+
 SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary"
 
 
@@ -206,10 +216,7 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, ran
 
     def to_groups(batches):
         for batch in batches:
-            for part in slices(batch):
-                tokens, ends, _ = _both(_spaced(part["text"]), paths)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *_summaries(tokens, ends, paths)],
-                                                 ["doc_id", *COUNTS, "groups", "pairs", "times"])
+            yield from _align_batch(batch, paths)
 
     short = texts.where(~is_long).mapInArrow(to_groups, f"doc_id {kind}, {SUMMARY}")
     return short.union(_align_long(texts.where(is_long), kind, paths, range_bytes))

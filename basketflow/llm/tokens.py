@@ -221,12 +221,12 @@ def encoder(path: str, plain: bool = False) -> Encoder:
     return _encoders[path, plain]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts have a bounded total length (a longer text
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have at most ``size`` bytes in all (a longer text
     comes alone), so that memory does not depend on the batch size."""
     _, offsets = text_bytes(batch[column])
     start = 0
     while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end

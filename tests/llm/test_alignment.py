@@ -6,11 +6,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from basketflow.llm.token_alignment import Fragment, Tokens, align_tokens, count_links, fragment
+from basketflow.llm.token_alignment import Fragment, Tokens, _align_batch, align_tokens, count_links, fragment
 from basketflow.llm.tokens import PIECE_BPE, encoder, tokenizer_file
 from tests.llm.test_tokens import PARTS, odd_texts
 
@@ -87,3 +88,19 @@ def test_fragments_compose_in_any_order():
     for part in reversed(parts[:-1]):
         right = part + right
     assert groups(left) == groups(right) and groups(left)[1] == len(ends[0])
+
+
+def test_memory_does_not_grow_with_the_batch():
+    import tracemalloc
+
+    def peak(rows):
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(rows)), "text": ["the same words again and again " * 1000] * rows})
+        tracemalloc.start()
+        try:
+            assert sum(part.num_rows for part in _align_batch(batch, (tokenizer_file(), tokenizer_file(PIECE_BPE)))) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)  # loads the vocabularies
+    assert peak(120) < 1.5 * peak(30)
