@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.lookup import lookup_join
@@ -62,27 +62,49 @@ CUBE_COLUMNS = ["month", "region", "category"]
 
 
 def sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame, city_regions: DataFrame) -> DataFrame:
-    """Sales by month, region and category with every subtotal.
+    """Sales by month, region and category with every subtotal; ``orders`` has one row per id.
 
     A subtotal counts an order or customer once, however many of its lines fall
-    under it.  Lines are first summed per order and category, so the cube
-    multiplies those sums and not the lines.  ``grouped_by`` tells a subtotal
-    from a group whose value is NULL.
+    under it.  So that the cube need not tell them apart, they are marked
+    before: an order on the first of its categories, a customer, for each
+    subtotal, on one of the rows that fall under it.  ``grouped_by`` tells a
+    subtotal from a group whose value is NULL.
     """
     named = products.join(categories.select("category_id", F.col("category_name").alias("category")), "category_id", "left")
     lines = (items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
              .join(named.select("product_id", "category"), "product_id", "left")
-             .groupBy("order_id", "category").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+             .groupBy("order_id", "category").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+             .where("order_id IS NOT NULL")
+             .withColumn("_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1))
     placed = with_region(orders, city_regions).select(
         "order_id", "customer_id", F.date_format("order_date", "yyyy-MM").alias("month"), "region")
-    rows = lines.join(placed, "order_id")
+    # With a number given, Spark does not merge small parts; each is sorted three times, which takes memory.
+    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (lines.join(placed, "order_id").groupBy("customer_id", *CUBE_COLUMNS)
+            .agg(F.count_if("_first").alias("_orders"), F.count(F.lit(1)).alias("_orders_by_category"),
+                 F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+            .repartition(parts, "customer_id"))
+
+    marks = {}  # by subtotal: whether the customer counts on this row
+    for i in range(len(CUBE_COLUMNS)):
+        turned = CUBE_COLUMNS[i:] + CUBE_COLUMNS[:i]  # the beginnings of all turns are all subsets, and each turn is sorted once
+        for size in range(len(turned) if i else len(turned) + 1):
+            if size or not i:
+                order = turned[size:] or turned
+                first = F.row_number().over(Window.partitionBy("customer_id", *turned[:size]).orderBy(*order)) == 1
+                marks[",".join(c for c in CUBE_COLUMNS if c in turned[:size]) or "all"] = first & F.col("customer_id").isNotNull()
+    rows = rows.select("*", *[mark.alias(f"_{name}") for name, mark in marks.items()])
+
     level = F.array_join(F.array_compact(F.array(*[F.when(F.grouping(c) == 0, c) for c in CUBE_COLUMNS])), ",")
-    return (rows.cube(*CUBE_COLUMNS)
-            .agg(level.alias("grouped_by"), F.count_distinct("order_id").alias("total_orders"),
-                 F.count_distinct("customer_id").alias("unique_customers"), F.sum("units").alias("units"),
-                 F.sum("revenue").cast("double").alias("revenue"))
-            .select(F.when(F.col("grouped_by") == "", "all").otherwise(F.col("grouped_by")).alias("grouped_by"), *CUBE_COLUMNS,
-                    "total_orders", "unique_customers", "units", "revenue"))
+    cube = rows.cube(*CUBE_COLUMNS).agg(
+        level.alias("grouped_by"), F.sum("_orders").alias("_orders"), F.sum("_orders_by_category").alias("_orders_by_category"),
+        *[F.count_if(f"`_{name}`").alias(f"_{name}") for name in marks],
+        F.sum("units").alias("units"), F.sum("revenue").cast("double").alias("revenue"))
+    return (cube.withColumn("grouped_by", F.when(F.col("grouped_by") == "", "all").otherwise(F.col("grouped_by")))
+            .select("grouped_by", *CUBE_COLUMNS,
+                    F.when(F.col("grouped_by").contains("category"), F.col("_orders_by_category")).otherwise(F.col("_orders")).alias("total_orders"),
+                    F.coalesce(*[F.when(F.col("grouped_by") == name, F.col(f"`_{name}`")) for name in marks]).alias("unique_customers"),
+                    "units", "revenue"))
 
 
 SALES_CUBE_SQL = _sql.current("customer_orders", "order_items", "products", "categories") + f""", {REGIONS_SQL},

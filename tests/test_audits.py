@@ -65,3 +65,21 @@ def test_forecast_ignores_later_orders(spark, sf001):
     before = orders.where("order_date < timestamp_ntz'2026-06-01'")
     one, other = (sorted(tuple(r) for r in forecast.demand_forecast(o, items).collect()) for o in (orders, before))
     assert one == other and all(r[2] >= 0 for r in one)
+
+
+def test_cube_multiplies_neither_orders_nor_customers(spark):
+    """Customer 7 has two orders in two months; the first order has two categories, the last no customer."""
+    orders = spark.sql("""SELECT * FROM VALUES (1, 7, TIMESTAMP_NTZ '2024-01-05 10:00:00', 'Ulm'), (2, 7, TIMESTAMP_NTZ '2024-02-05 10:00:00', ' ULM '),
+                          (3, NULL, TIMESTAMP_NTZ '2024-02-06 10:00:00', 'Bonn') AS t(order_id, customer_id, order_date, delivery_city)""")
+    items = spark.createDataFrame([(1, 1, 2, 4.0), (1, 2, 1, 3.0), (2, 1, 1, 2.0), (3, 2, 5, 15.0)], "order_id int, product_id int, quantity int, subtotal double")
+    products = spark.createDataFrame([(1, 1), (2, 2)], "product_id int, category_id int")
+    categories = spark.createDataFrame([(1, "tea"), (2, None)], "category_id int, category_name string")
+    cities = spark.createDataFrame([("ulm", "south", "2024-01-01", 1)], "city string, region string, extract_date string, line_no int")
+    cube = regions.sales_cube(orders, items, products, categories, cities)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    assert got["all", None, None, None] == (3, 1, 9, 24.0)
+    assert got["region", None, "south", None] == (2, 1, 4, 9.0) and got["region", None, None, None] == (1, 0, 5, 15.0)
+    assert got["category", None, None, "tea"] == (2, 1, 3, 6.0) and got["category", None, None, None] == (2, 1, 6, 18.0)
+    assert got["month", "2024-02", None, None] == (2, 1, 6, 17.0) and got["month,region", "2024-02", None, None] == (1, 0, 5, 15.0)
+    # Rows are multiplied by the eight subtotals alone, not once more for each kind of thing that is counted.
+    assert cube._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
