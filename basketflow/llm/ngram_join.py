@@ -131,10 +131,11 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     rows = full.groupBy(*same).agg(F.min("doc_id").alias("row"))
     copies = full.select("doc_id", *same).join(rows, same).where("doc_id != row").select("doc_id", "row")
 
-    # Only shingles that two different sets have among their first ones are columns of interest.
-    firsts = full.select(F.explode("first").alias("gram"), F.col("sum_a").bitwiseAND(2**31 - 1).cast("int").alias("set"))
-    met = key_bitmap(firsts.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-                     .where("low != high").select("gram"))
+    # Only shingles that two different sets, of two documents, have among their first ones are columns of interest.
+    firsts = full.select(F.explode("first").alias("gram"), F.col("sum_a").bitwiseAND(2**31 - 1).cast("int").alias("set"), "doc_id")
+    met = key_bitmap(firsts.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high"),
+                                                F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                     .where("low != high AND least != most").select("gram"))
 
     def to_entries(batches):
         for batch in batches:
