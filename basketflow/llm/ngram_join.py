@@ -30,12 +30,12 @@ from basketflow.llm.blocks import compare_in_blocks, component_labels
 from basketflow.operators.components import connected_components
 from basketflow.llm.textgrams import mix, shingle_sets
 from basketflow.llm.tokens import slices
-from basketflow.session import checkpoint_dir
+from basketflow.session import checkpoint_dir, shuffle_files_removed
 
 LONG_COLUMN = 32
 FREQUENCY_SLOTS = 1 << 22
 COUNTED_AT_ONCE = 1 << 22
-COLUMNS_AT_ONCE = 1 << 12
+COLUMNS_AT_ONCE = 1 << 9
 PARTS = 64
 
 
@@ -80,9 +80,17 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     words is one shingle; one without words, or null, links with nothing.  Rows
     that repeat an id are parts of one document; rows without an id get no component.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    with shuffle_files_removed(docs.sparkSession):
+        sets, components = _sets_and_components(texts, shingle, percent)
+    return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _sets_and_components(texts: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The size ``n`` of every text's shingle set, and (node, component) of all linked documents."""
+    spark = texts.sparkSession
+    checkpoint_dir(spark)
 
     def repeated(grams):
         found, times = np.unique(np.concatenate(grams), return_counts=True)
@@ -212,9 +220,7 @@ def join_near_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     label_a, label_b = (known.select(F.col("node").alias(x), F.col("component").alias(f"label_{x}")) for x in "ab")
     apart = (pairs.join(firsts_met, ["a", "b"], "left_anti").join(label_a, "a", "left").join(label_b, "b", "left")
              .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b").checkpoint())
-    components = connected_components(known.toDF("a", "b").union(linked(apart)))
-    return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    return sets, connected_components(known.toDF("a", "b").union(linked(apart)))
 
 
 def keep_one_of_each(docs: DataFrame, compared: DataFrame | None = None, **options) -> DataFrame:

@@ -156,3 +156,14 @@ def test_near_copies_go_when_only_their_cut_lines_differed(spark, tmp_path):
     kept = corpus_pipeline.drop_near_copies(spark, cut, str(tmp_path))
     assert {r.doc_id: r.text for r in kept.collect()} == {
         0: texts[0], 1: texts[1], 2: " ".join(article), 4: " ".join(other)}
+
+
+def test_only_texts_with_cut_lines_are_stored_again(spark, tmp_path, monkeypatch):
+    """Near-copies are looked for in the documents as they are; of an uncut one no second text is kept on disk."""
+    monkeypatch.setattr(corpus_pipeline, "output_dir", lambda _: f"{tmp_path}/out")
+    whole = spark.createDataFrame([(i, f"Page {i}\nabout subject {i}") for i in range(6)] + [(None, "No id")], "doc_id long, text string")
+    whole.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = whole.where("doc_id IS NULL OR doc_id < 5").withColumn("text", F.expr("if(doc_id < 2, substring_index(text, '\n', -1), text)"))
+    assert corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).count() == 6
+    stored = spark.read.parquet(f"{tmp_path}/out/*")
+    assert sorted(map(tuple, stored.collect())) == [(0, "Page 0\nabout subject 0"), (1, "Page 1\nabout subject 1")]

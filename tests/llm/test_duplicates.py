@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketflow.llm import ngram_join
 from basketflow.llm.bitmaps import key_bitmap, may_hold
@@ -14,6 +16,7 @@ from basketflow.llm.embedding_dedup import find_near_vectors
 from basketflow.llm.line_dedup import drop_repeated_lines, within_one_word
 from basketflow.llm.ngram_join import join_near_documents, keep_one_of_each
 from basketflow.llm.vector_search import top_inner_products
+from basketflow.session import shuffle_files_removed
 
 
 def components(nodes, links):
@@ -159,3 +162,22 @@ def test_near_lines_match_brute_force(spark):
     want = {i for i, t in enumerate(texts) if any(within_one_word(t, earlier) for earlier in texts[:i])}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_dropped = 1").collect()} == want
+
+
+def test_shuffle_files_go_when_their_query_ends(spark):
+    """Not only when the driver collects its garbage; afterwards the session is as before."""
+    def shuffled():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {path for path in blocks.mkString("\n").split("\n") if "/shuffle_" in path}
+
+    def left_by_a_query():
+        before = shuffled()
+        assert spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().count() == 7
+        until = time.monotonic() + 5
+        while (left := shuffled() - before) and time.monotonic() < until:
+            time.sleep(0.1)
+        return left
+
+    with shuffle_files_removed(spark):
+        assert not left_by_a_query()
+    assert left_by_a_query()
