@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.rules import dmean, full_name, spend_tier, whole_minutes
 from basketflow.operators.history import extend_history, scd2_history, valid_on
 from basketflow.session import output_dir, run_concurrently
-from basketflow.sources.outputs import latest_run, read_latest, write_run
+from basketflow.sources.outputs import latest_run, read_latest, write_counted, write_run
 from basketflow.sources.extracts import Extracts
 
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -182,35 +182,30 @@ def fact_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, dim_c
     """One row per order line with dimension keys and the order's discount
     and tax spread over its lines by subtotal share (each part rounded to
     the cent, the last line by id taking the remainder)."""
-    o = _order_locations(orders, customers).select(
-        "order_id", "customer_id", "order_date", "location_key",
-        F.coalesce("discount_amount", F.lit(0).cast("decimal(10,2)")).alias("_disc"),
-        F.coalesce("tax_amount", F.lit(0).cast("decimal(10,2)")).alias("_tax"),
-        "payment_method", "payment_status", "order_status")
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal")
     sub = F.coalesce(F.col("subtotal"), F.lit(0).cast("decimal(10,2)"))
-    # Per-order totals are partial aggregates joined back (no per-order
-    # window), so even an order holding a large share of all lines is
-    # reduced before the shuffle and its join can be split by the planner.
-    per_order = lines.groupBy("order_id").agg(F.sum(sub).alias("_sum"), F.max("order_item_id").alias("_last_id"))
-    j = (lines.join(o, "order_id").join(per_order, "order_id")
-         .withColumn("_last", F.col("order_item_id") == F.col("_last_id")))
+    the_day = F.to_date("order_date")
 
     def spread(total: str) -> Column:
         share = F.when(F.col("_sum") != 0, F.round(F.col(total) * sub / F.col("_sum"), 2)).otherwise(F.lit(0))
         return share.cast("decimal(12,2)")
 
-    j = j.withColumn("_d_part", spread("_disc")).withColumn("_t_part", spread("_tax"))
-    others = (j.where(~F.col("_last")).groupBy("order_id")
-              .agg(F.sum("_d_part").alias("_d_others"), F.sum("_t_part").alias("_t_others")))
-    zero = F.lit(0).cast("decimal(22,2)")
-    j = (j.join(others, "order_id", "left")
-         .withColumn("_d_part", F.when(F.col("_last"), F.col("_disc") - F.coalesce("_d_others", zero))
-                     .otherwise(F.col("_d_part")))
-         .withColumn("_t_part", F.when(F.col("_last"), F.col("_tax") - F.coalesce("_t_others", zero))
-                     .otherwise(F.col("_t_part"))))
-    the_day = F.to_date("order_date")
-    j = valid_on(j, dim_cust, "customer_id", "customer_id", the_day, "customer_key")
+    # Per-order totals are partial aggregates joined back (no per-order
+    # window), so even an order holding a large share of all lines is
+    # reduced before the shuffle.  What an order has once, its customer's
+    # version included, is looked up per order, before it meets its lines.
+    none = F.lit(0).cast("decimal(10,2)")
+    orders = orders.withColumn("_disc", F.coalesce("discount_amount", none)).withColumn("_tax", F.coalesce("tax_amount", none))
+    per_order = lines.groupBy("order_id").agg(F.sum(sub).alias("_sum"), F.max("order_item_id").alias("_last_id"))
+    others = (lines.join(orders.select("order_id", "_disc", "_tax").join(per_order, "order_id"), "order_id")
+              .where(F.col("order_item_id") != F.col("_last_id")).groupBy("order_id")
+              .agg(F.sum(spread("_disc")).alias("_d_others"), F.sum(spread("_tax")).alias("_t_others")))
+    o = valid_on(_order_locations(orders, customers), dim_cust, "customer_id", "customer_id", the_day, "customer_key").select(
+        "order_id", "order_date", "customer_key", "location_key", "_disc", "_tax", "payment_method", "payment_status", "order_status")
+    j = lines.join(o.join(per_order, "order_id").join(others, "order_id", "left"), "order_id")
+    last, zero = F.col("order_item_id") == F.col("_last_id"), F.lit(0).cast("decimal(22,2)")
+    j = (j.withColumn("_d_part", F.when(last, F.col("_disc") - F.coalesce("_d_others", zero)).otherwise(spread("_disc")))
+         .withColumn("_t_part", F.when(last, F.col("_tax") - F.coalesce("_t_others", zero)).otherwise(spread("_tax"))))
     j = valid_on(j, dim_prod, "product_id", "product_id", the_day, "product_key")
     return j.select(
         "order_item_id", "order_id", date_key(F.col("order_date")).alias("order_date_key"), "customer_key",
@@ -291,15 +286,22 @@ def mv_monthly_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 FACT_DATE_KEYS = {"fact_orders": "order_date_key", "fact_deliveries": "delivery_date_key"}
 
 
+def _store_counted(spark: SparkSession, df: DataFrame, base: str, month_of: str | None = None) -> tuple[DataFrame, int]:
+    """``store_table``, with the number of rows stored."""
+    if month_of:
+        monthly = df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int")).hint("rebalance", "month_key")
+        path, rows = write_counted(monthly, base, partition_by=["month_key"])
+        return spark.read.parquet(path).drop("month_key"), rows
+    path, rows = write_counted(df, base)
+    return spark.read.parquet(path), rows
+
+
 def store_table(spark: SparkSession, df: DataFrame, base: str, month_of: str | None = None) -> DataFrame:
     """Write a warehouse table as a new run under ``base`` (superseding the
     previous one) and return the stored table.  Facts are partitioned by the
     month (yyyymm) of their date key so month filters prune whole folders; a
     large month is split over several tasks and files."""
-    if month_of:
-        monthly = df.withColumn("month_key", F.floor(F.col(month_of) / 100).cast("int")).hint("rebalance", "month_key")
-        return spark.read.parquet(write_run(monthly, base, partition_by=["month_key"])).drop("month_key")
-    return spark.read.parquet(write_run(df, base))
+    return _store_counted(spark, df, base, month_of)[0]
 
 
 class StarSchema:
@@ -389,7 +391,9 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremen
 
     Dimensions are written first and the facts look up the stored copies,
     so no versioning window runs twice; the current orders and customers,
-    read by four tables, are computed once and kept for the run.  Tables of
+    read by four tables, and the current lines, read several times by their
+    fact (kept on disk only), are computed once and kept for the run.  Rows
+    are counted as they are written.  Tables of
     one step (the dimensions, the two facts, the four summaries) are written
     side by side as concurrent Spark jobs.  Facts are
     partitioned by the month of their date key.  The four summaries are
@@ -404,12 +408,16 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremen
     x = Extracts(spark, data_dir)
     orders = x.current("customer_orders").persist(StorageLevel.MEMORY_AND_DISK)
     customers = x.current("customers").persist(StorageLevel.MEMORY_AND_DISK)
+    items = x.current("order_items").persist(StorageLevel.DISK_ONLY)
     stored: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
 
     def store_all(tables: dict[str, tuple[DataFrame, str | None]]) -> None:
-        stored.update(run_concurrently({
-            name: (lambda n=name, d=df, m=month: store_table(spark, d, f"{base}/{n}", m))
-            for name, (df, month) in tables.items()}))
+        written = run_concurrently({
+            name: (lambda n=name, d=df, m=month: _store_counted(spark, d, f"{base}/{n}", m))
+            for name, (df, month) in tables.items()})
+        for name, (table, rows) in written.items():
+            stored[name], counts[name] = table, rows
 
     try:
         dims = _dimensions(spark, x, orders, base, incremental)
@@ -420,14 +428,14 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremen
         })
         _record_state(spark, x, base)
         store_all({
-            "fact_orders": (fact_orders(orders, x.current("order_items"), customers, stored["dim_customer"],
+            "fact_orders": (fact_orders(orders, items, customers, stored["dim_customer"],
                                         stored["dim_product"]), "order_date_key"),
             "fact_deliveries": (fact_deliveries(x.current("deliveries"), orders, customers, stored["dim_customer"],
                                                 stored["dim_delivery_personnel"]), "delivery_date_key"),
         })
     finally:
-        orders.unpersist()
-        customers.unpersist()
+        for kept in (orders, customers, items):
+            kept.unpersist()
     store_all({
         "mv_top_products": (mv_top_products(stored["fact_orders"], stored["dim_product"]), None),
         "mv_customer_segments": (mv_customer_segments(stored["fact_orders"], stored["dim_customer"],
@@ -436,12 +444,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str, incremen
                                                             stored["dim_delivery_personnel"]), None),
         "mv_monthly_sales": (mv_monthly_sales(stored["fact_orders"], stored["dim_date"]), None),
     })
-    counts = [stored[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n in stored]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 # Jobs over a folder of extracts ------------------------------------------------

@@ -81,6 +81,27 @@ def test_star_schema_counts_match_tables(spark, sf001):
     assert again == got
 
 
+def test_star_schema_reads_lines_once_and_no_table_to_count_it(spark, sf001, monkeypatch):
+    kept, whole = [], warehouse.fact_orders
+    monkeypatch.setattr(warehouse, "fact_orders", lambda orders, items, *dims: kept.append(items.storageLevel) or whole(orders, items, *dims))
+    built = warehouse.build_star_schema(spark, sf001, tempfile.mkdtemp(prefix="star-once-"))
+    assert [level.useDisk for level in kept] == [True]
+    assert built.inputFiles() == []
+
+
+def test_star_schema_counts_empty_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="star-empty-")
+    for name in os.listdir(sf001):
+        table = os.path.join(sf001, name)
+        if name in ("products.parquet", "delivery_personnel.parquet"):
+            pq.write_table(pq.read_table(table).slice(0, 0), os.path.join(folder, name))
+        else:
+            os.symlink(table, os.path.join(folder, name))
+    got = {r.table_name: r.row_count for r in warehouse.build_star_schema(spark, folder, os.path.join(folder, "out")).collect()}
+    assert {name for name, rows in got.items() if not rows} == {
+        "dim_product", "dim_delivery_personnel", "mv_top_products", "mv_delivery_performance"}
+
+
 def test_constraint_check_writes_accepted_and_rejected_apart(spark, sf001):
     out = tempfile.mkdtemp(prefix="constraints-")
     verdicts = loading.order_constraint_check_job(spark, sf001, out)

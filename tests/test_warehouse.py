@@ -101,3 +101,29 @@ def test_keys_of_different_places_differ(spark):
                                    "city string, state string, zip string")
     keys = places.select(warehouse.stable_key(F.col("city"), F.col("state"), F.col("zip")).alias("key"))
     assert keys.distinct().count() == places.count()
+
+
+def test_order_fact_with_odd_rows(spark):
+    """Order 1 has a line without subtotal, order 2 no customer, date or discount and lines worth nothing; order 4 is unknown."""
+    orders = spark.sql("""SELECT order_id, customer_id, order_date, CAST(d AS DECIMAL(10,2)) AS discount_amount, CAST(t AS DECIMAL(10,2)) AS tax_amount,
+                                 'Ulm' AS delivery_city, '89073' AS delivery_zip, 'cash' AS payment_method, 'completed' AS payment_status, 'delivered' AS order_status
+                          FROM VALUES (1, 7, TIMESTAMP_NTZ '2024-01-05 10:00:00', 1.00, 0.50), (2, NULL, NULL, NULL, 0.30), (3, 7, TIMESTAMP_NTZ '2024-03-05 10:00:00', 1, 1)
+                          AS t(order_id, customer_id, order_date, d, t)""")
+    items = spark.sql("""SELECT order_item_id, order_id, product_id, 1 AS quantity, CAST(s AS DECIMAL(10,2)) AS unit_price, CAST(s AS DECIMAL(10,2)) AS subtotal
+                         FROM VALUES (1, 1, 5, 1.00), (2, 1, 5, 2.00), (3, 1, 6, NULL), (4, 2, 5, 0.00), (5, 2, 5, 0.00), (6, 4, 5, 9.00), (7, 3, 5, 4.00)
+                         AS t(order_item_id, order_id, product_id, s)""")
+    customers = spark.createDataFrame([(7, "BW")], "customer_id int, state string")
+    versions = "SELECT {0} AS {1}, k AS {2}, CAST(a AS DATE) AS effective_date, CAST(b AS DATE) AS expiry_date FROM VALUES (70, '1900-01-01', '2024-02-01'), (71, '2024-02-01', NULL) AS t(k, a, b)"
+    facts = warehouse.fact_orders(orders, items, customers, spark.sql(versions.format(7, "customer_id", "customer_key")),
+                                  spark.sql(versions.format(5, "product_id", "product_key")))
+    got = {r.order_item_id: (r.customer_key, r.product_key, float(r.discount_amount), float(r.tax_amount), float(r.total_amount)) for r in facts.collect()}
+    assert got == {1: (70, 70, 0.33, 0.17, 0.84), 2: (70, 70, 0.67, 0.33, 1.66), 3: (70, None, 0.0, 0.0, 0.0),
+                   4: (None, None, 0.0, 0.0, 0.0), 5: (None, None, 0.0, 0.3, 0.3), 7: (71, 71, 1.0, 1.0, 4.0)}
+
+
+def test_customers_are_looked_up_per_order(spark, sf001):
+    """The customer's version meets the orders before their lines do, so the many lines are not dealt out by customer."""
+    plan = warehouse.StarSchema(spark, sf001).fact_orders._jdf.queryExecution().optimizedPlan().toString()
+    depth = {name: min(len(line) - len(line.lstrip(" :+-")) for line in plan.splitlines() if name in line)
+             for name in ("Join LeftOuter, (((customer_id", "Join Inner, (order_id")}
+    assert depth["Join LeftOuter, (((customer_id"] > depth["Join Inner, (order_id"]
