daily_batch_run: count rows while they are written

Symptom: every cleaned table was kept in memory to be counted after it was written, and every merged table was read again to count it.
Evidence: on ten times the sf0.1 tables (88 MB) the run read 18.5 million rows, with 55 table scans in its plans.
Fix: rows and filled cells are counted on their way to the files, and nothing is kept for it; raw rows still take a count of their own, since a repeated task before a shuffle would count them twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2083 -> 1556 s, shuffle 3.65 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.26 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6288 -> 5278 s, shuffle 26.14 -> 26.11 GB, spill 0.00 -> 0.00 GB, read 23.55 -> 13.20 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1871 -> 1591 s, shuffle 3.04 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 706 -> 706 MB.

@@ -8,8 +8,7 @@ eliminates a valid later one).  Only the three de-duplicating cleaners shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.rules import DELIVERY_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES
@@ -166,9 +165,11 @@ def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict
 
     Parents are written before children, so orphan pruning joins against the
     stored customers, products and orders instead of recomputing their
-    cleaning.  Each cleaned table is persisted while it is written and
-    counted, so the counts (rows in, rows out, cells filled with a default)
-    cost no second pass.  Returns the stored tables and the counts.
+    cleaning.  Rows and cells filled with a default are counted as they are
+    written, so they are neither kept nor read again for it.  Rows in are
+    counted apart, without reading a column: before a shuffle, tasks that are
+    run again would count them twice.  Returns the stored tables and the
+    counts (rows in, rows out, cells filled).
     """
     spark = x.spark
     base = out_dir.rstrip("/")
@@ -184,13 +185,10 @@ def store_cleaned(x: Extracts, out_dir: str) -> tuple[dict[str, DataFrame], dict
             cleaned = (cleaned.join(stored["customer_orders"].select("order_id").distinct(), "order_id", "left_semi")
                        .join(stored["products"].select("product_id").distinct(), "product_id", "left_semi")
                        .select(*cleaned.columns))
-        cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            path = write_run(cleaned.drop(FILLED), f"{base}/{name}")
-            out = cleaned.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(FILLED), F.lit(0)).alias("f")).first()
-        finally:
-            cleaned.unpersist()
-        return spark.read.parquet(path), (x.raw(name).count(), int(out["n"]), int(out["f"]))
+        written = Observation()
+        counted = cleaned.observe(written, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(FILLED), F.lit(0)).alias("f"))
+        path = write_run(counted.drop(FILLED), f"{base}/{name}")
+        return spark.read.parquet(path), (x.raw(name).count(), written.get["n"], written.get["f"])
 
     # Parents before children; tables of one level are cleaned side by side.
     for level in CLEAN_LEVELS:

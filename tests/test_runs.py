@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from basketflow.plans import cleaning, customers, delivery, inventory, loading, quality, runs, sales, timeline
 from basketflow.plans import warehouse
@@ -40,6 +41,20 @@ def test_daily_batch_run_counts_and_rerun(spark, sf001):
     assert read_latest(spark, f"{out}/operational/customer_orders").count() == counts["customer_orders"][2]
 
 
+def test_cleaned_rows_are_neither_kept_nor_read_again(spark, sf001, monkeypatch):
+    """Every table is written in one pass: what is stored is not persisted, and the counts need no further job over it."""
+    kept, read = [], []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df) or df)
+    monkeypatch.setattr(DataFrame, "count", lambda df, whole=DataFrame.count: read.extend(df.inputFiles()) or whole(df))
+    out = tempfile.mkdtemp(prefix="daily-once-")
+    got = {r.table_name: tuple(r)[1:] for r in runs.daily_batch_run(spark, sf001, out).collect()}
+    monkeypatch.undo()
+    assert kept == [] and not [path for path in read if out in path]
+    for name, (_, clean, merged) in got.items():
+        assert clean == read_latest(spark, f"{out}/cleaned/{name}").count()
+        assert merged == read_latest(spark, f"{out}/operational/{name}").count()
+
+
 def test_batch_analytics_counts_match_queries(spark, sf001):
     out = tempfile.mkdtemp(prefix="batch-")
     got = {r.analysis: (r.row_count, r.written) for r in runs.batch_analytics_run(spark, sf001, out).collect()}
